@@ -249,58 +249,73 @@ def approx_distinct_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- preparing the corpus ------------------------------------------------------
 
-def prepare(messages_df: DataFrame, seed: int = 42, examples: int = 5) -> tuple[DataFrame, DataFrame, dict]:
+def prepare(messages_df: DataFrame, seed: int = 42) -> DataFrame:
     """Clean → gate conflicts → dedup → fill → quarantine unresolved → gate conflicts → dedup.
 
-    Returns (prepared, quarantine, report).  Quarantined rows carry a reason;
-    the report holds the rows removed by each dedup and the fill examples.
+    Returns every input row once, with a ``status``: ``kept`` for the prepared
+    corpus, else why it left: ``null_or_blank``, ``conflicting_label``,
+    ``duplicate`` (an earlier row has the text), ``unresolved_placeholder``,
+    ``conflicting_label_after_fill`` or ``duplicate_after_fill``.  ``original``
+    is the text before filling; ``copies`` counts the rows a first-seen text
+    stood for.  One query computes all of it, so shared shuffles run once.
     """
-    m = messages_df.select(*COLS)
-    missing = [c for c in ("instruction", "intent") if c not in messages_df.columns]
+    missing = [c for c in COLS if c not in messages_df.columns]
     if missing:
         raise ValueError(f"corpus lacks column(s) {missing}")
-    normalized = clean.normalize_missing(m)
-    invalid = normalized.where(
-        F.col("instruction").isNull() | F.col("intent").isNull() | (F.col("instruction") == "")
-        | (F.col("intent") == "")).select("row_id", F.lit("null_or_blank").alias("reason"))
-    valid = clean.valid_pairs(normalized)
+    normalized = clean.normalize_missing(messages_df.select(*COLS))
+    bad = (F.col("instruction").isNull() | F.col("intent").isNull() | (F.col("instruction") == "")
+           | (F.col("intent") == ""))
+    valid = normalized.where(~bad)
     g1 = clean.text_groups(valid)
-    conflicted1 = valid.join(g1.where("conflicting").select("instruction"), "instruction", "left_semi").select(
-        "row_id", F.lit("conflicting_label").alias("reason"))
-    first = g1.where(~F.col("conflicting"))
-    filled = first.select("row_id", fill("instruction", seed).alias("instruction"), "intent",
-                          F.col("instruction").alias("original"), "copies")
-    unresolved = filled.where(has_placeholder("instruction")).select(
-        "row_id", F.lit("unresolved_placeholder").alias("reason"))
+    marked = valid.join(g1.select("instruction", F.col("row_id").alias("_first"), "conflicting", "copies"),
+                        "instruction")
+    first_pass = marked.select(
+        "row_id", "instruction", "intent",
+        F.when(F.col("conflicting"), "conflicting_label").when(F.col("row_id") != F.col("_first"), "duplicate")
+        .alias("status"),
+        F.when(~F.col("conflicting") & (F.col("row_id") == F.col("_first")), F.col("copies")).alias("copies"))
+    removed = first_pass.where(F.col("status").isNotNull()).select(
+        "row_id", "instruction", "intent", F.col("instruction").alias("original"), "status", "copies")
+    filled = first_pass.where(F.col("status").isNull()).select(
+        "row_id", fill("instruction", seed).alias("instruction"), "intent", F.col("instruction").alias("original"),
+        "copies")
+    unresolved = filled.where(has_placeholder("instruction")).withColumn(
+        "status", F.lit("unresolved_placeholder"))
     resolved = filled.where(~has_placeholder("instruction"))
     g2 = clean.text_groups(resolved.select(*COLS))
-    conflicted2 = resolved.join(g2.where("conflicting").select("instruction"), "instruction", "left_semi").select(
-        "row_id", F.lit("conflicting_label_after_fill").alias("reason"))
-    prepared = g2.where(~F.col("conflicting")).select(*COLS)
-    quarantine = invalid.unionByName(conflicted1).unionByName(unresolved).unionByName(conflicted2)
-    report = {"g1": g1, "g2": g2, "filled": filled}
-    return prepared, quarantine, report
+    second = resolved.join(g2.select("instruction", F.col("row_id").alias("_first"), "conflicting"), "instruction")
+    second = second.withColumn("status", F.when(F.col("conflicting"), "conflicting_label_after_fill")
+                               .when(F.col("row_id") != F.col("_first"), "duplicate_after_fill")
+                               .otherwise("kept")).drop("_first", "conflicting")
+    invalid = normalized.where(bad).select("row_id", "instruction", "intent", F.col("instruction").alias("original"),
+                                           F.lit("null_or_blank").alias("status"), F.lit(None).cast("long").alias(
+                                               "copies"))
+    cols = ["row_id", "instruction", "intent", "original", "status", "copies"]
+    return invalid.select(*cols).unionByName(removed.select(*cols)).unionByName(
+        unresolved.select(*cols)).unionByName(second.select(*cols))
 
 
 def prepare_corpus(spark: SparkSession, source_dir: str, seed: int = 42, output: str | None = None) -> DataFrame:
     """Prepared corpus: clean, conflict-free, deduplicated and placeholder-filled; written as a table.
 
-    The quarantine (row_id, reason) and the prepared rows are written under
-    ``output`` (a fresh folder by default); the returned DataFrame reads the
-    written table back, so later jobs do not recompute the preparation.
+    Every input row is written once under ``output`` (a fresh folder by
+    default), partitioned by status: ``status=kept`` is the prepared corpus
+    and the other partitions are the quarantine with its reasons.  The
+    returned DataFrame reads the kept partition back, so later jobs do not
+    recompute the preparation.
     """
     out = output or fresh_path(spark, "prepared")
-    prepared, quarantine, parts = prepare(messages(spark, source_dir), seed)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    prepared.write.mode("overwrite").parquet(f"{out}/corpus")
-    stats = parts["g1"].where(~F.col("conflicting")).agg(F.sum(F.col("copies") - 1).alias("removed")).first()
-    stats2 = parts["g2"].where(~F.col("conflicting")).agg(F.sum(F.col("copies") - 1).alias("removed")).first()
-    templated = parts["filled"].where(F.col("original") != F.col("instruction"))
-    examples = [r.asDict() for r in templated.select("row_id", "original", "instruction").orderBy("row_id")
-                .limit(5).collect()]
-    log.info("dedup removed %s rows before and %s after filling; %d rows filled, e.g. %s",
-             stats["removed"], stats2["removed"], templated.count(), examples)
-    return spark.read.parquet(f"{out}/corpus")
+    prepare(messages(spark, source_dir), seed).write.mode("overwrite").partitionBy("status").parquet(out)
+    rows = spark.read.parquet(out)
+    report = rows.agg(
+        F.sum(F.col("copies") - 1).alias("removed_first_dedup"),
+        F.count_if(F.col("status") == "duplicate_after_fill").alias("removed_second_dedup"),
+        F.count_if((F.col("status") == "kept") & (F.col("original") != F.col("instruction"))).alias("filled"),
+    ).first()
+    examples = (rows.where((F.col("status") == "kept") & (F.col("original") != F.col("instruction")))
+                .select("row_id", "original", "instruction").orderBy("row_id").limit(5).collect())
+    log.info("prepared corpus: %s; filled e.g. %s", report.asDict(), [r.asDict() for r in examples])
+    return rows.where(F.col("status") == "kept").select(*COLS)
 
 
 PREPARE_CORPUS_SQL = f"""

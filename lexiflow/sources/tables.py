@@ -10,10 +10,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input whose scan yields fewer tasks than the session can run.
+
+    A table stored as one large row group scans as a single task, which would
+    run every narrow stage after it serially.  Inputs that already split into
+    at least as many tasks as there are cores (any large table) are returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def load(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan one table; select ``columns`` so that the scan reads only those."""
     df = spark.read.parquet(table_path(source_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
