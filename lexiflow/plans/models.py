@@ -251,3 +251,28 @@ def retrain(spark: SparkSession, registry: str, batch_log: DataFrame, rows: Data
 
 def manifest_frame(spark: SparkSession, manifest: dict) -> DataFrame:
     return spark.createDataFrame([tuple(manifest[c] for c in MANIFEST_SCHEMA.names)], MANIFEST_SCHEMA)
+
+
+def predict_with_onnx_bundle(spark: SparkSession, messages: DataFrame, bundle: str, key: str = "row_id",
+                             text: str = "instruction") -> DataFrame:
+    """Score texts with an exported bundle: ``manifest`` (JSON with ``model_path`` and ``max_length``),
+    ``tokenizer`` (token, token_id) and ``labels`` (intent, label_id) folders and the ONNX model file.
+
+    Texts are validated and stripped, tokenized with the bundle's own
+    vocabulary and token limit, scored with ONNX Runtime and decoded by
+    arg-max to the bundle's labels.
+    """
+    from ..functions.text import strip
+    from ..operators import onnx_scoring, tokenize as tk
+    from ..operators.evaluate import decode_scores
+    manifest = spark.read.json(f"{bundle}/manifest").first().asDict()
+    model_path = manifest["model_path"]
+    if "/" not in model_path:
+        model_path = f"{bundle}/{model_path}"
+    require_rows(messages, "prediction input")
+    valid = messages.join(invalid_rows(messages, key, (text,)).select(key), key, "left_anti")
+    ids = tk.tokenize_subwords(valid.select(key, strip(text).alias(text)), spark.read.parquet(f"{bundle}/tokenizer"),
+                               int(manifest["max_length"]), text, key)
+    scored = onnx_scoring.score_ids(ids, onnx_scoring.read_model_bytes(spark, model_path))
+    decoded = decode_scores(scored, spark.read.parquet(f"{bundle}/labels"))
+    return decoded.select(key, F.col("predicted").alias("predicted_intent"), "label_id", "scores")
