@@ -123,10 +123,9 @@ def approx_length_quantiles(df: DataFrame, text: str = "instruction",
     ``percentile_approx`` with ``accuracy`` A has a rank error of at most
     n/A and always returns a value that occurs in the data.
     """
-    w = word_count(text)
-    q = F.percentile_approx(w, list(probs), accuracy)
+    q = F.percentile_approx("w", list(probs), accuracy)
     names = [f"p{round(p * 100)}" for p in probs]
-    return df.select(w.alias("w")).agg(q.alias("q")).select(
+    return df.select(word_count(text).alias("w")).agg(q.alias("q")).select(
         *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(names)]
     )
 
