@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast
+from ..session import cut_lineage
 
 SPLITS = ("train", "validation", "test")
 
@@ -40,20 +40,7 @@ def class_quotas(df: DataFrame, groups: tuple[str, ...], label: str,
     (group, class), so its windows are cheap.
     """
     counts = df.groupBy(*groups, label).agg(F.count(F.lit(1)).alias("n_c"))
-    g = Window.partitionBy(*groups)
-    dec = "decimal(38,0)"
-    n_total = F.sum("n_c").over(g)
-    with_n = counts.withColumn("N", n_total).withColumn("C", F.count(F.lit(1)).over(g))
-    with_n = with_n.withColumn("held", held(F.col("N"), F.col("C")).cast("long"))
-    with_n = with_n.withColumn("keep", F.col("N") - F.col("held"))
-    prod = F.col("n_c").cast(dec) * F.col("keep").cast(dec)
-    with_n = with_n.withColumn("base", F.floor(prod / F.col("N").cast(dec)).cast("long")).withColumn(
-        "rem", (prod % F.col("N").cast(dec)).cast(dec))
-    with_n = with_n.withColumn("spare", F.col("keep") - F.sum("base").over(g))
-    order = Window.partitionBy(*groups).orderBy(F.col("rem").desc(), F.col(label).asc())
-    return with_n.withColumn(
-        "quota", F.col("base") + F.when(F.row_number().over(order) <= F.col("spare"), 1).otherwise(0)
-    ).select(*groups, label, "n_c", "N", "C", "held", "keep", "quota")
+    return quotas_from_counts(counts, groups, label, held)
 
 
 def rank_within_class(df: DataFrame, groups: tuple[str, ...], label: str, order_key: str, tiebreak: str,
@@ -65,18 +52,39 @@ def rank_within_class(df: DataFrame, groups: tuple[str, ...], label: str, order_
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order_key, tiebreak)
-    return (bucketed.join(bounded_broadcast(offsets), [*keys, "_bucket"])
+    # The offsets table has at most classes × 16^digits rows; AQE measures it
+    # after its shuffle and broadcasts it when small, else keeps a shuffle join.
+    return (bucketed.join(offsets, [*keys, "_bucket"])
             .withColumn("class_rank", F.col("_offset") + F.row_number().over(inner))
             .drop("_bucket", "_offset"))
 
 
+def quotas_from_counts(counts: DataFrame, groups: tuple[str, ...], label: str,
+                       held: Callable[[Column, Column], Column]) -> DataFrame:
+    """:func:`class_quotas` on a table of (groups, label, n_c) counts that is already aggregated."""
+    g = Window.partitionBy(*groups)
+    dec = "decimal(38,0)"
+    t = counts.withColumn("N", F.sum("n_c").over(g)).withColumn("C", F.count(F.lit(1)).over(g))
+    t = t.withColumn("held", held(F.col("N"), F.col("C")).cast("long")).withColumn("keep", F.col("N") - F.col("held"))
+    prod = F.col("n_c").cast(dec) * F.col("keep").cast(dec)
+    t = t.withColumn("base", F.floor(prod / F.col("N").cast(dec)).cast("long")).withColumn(
+        "rem", (prod % F.col("N").cast(dec)).cast(dec))
+    t = t.withColumn("spare", F.col("keep") - F.sum("base").over(g))
+    order = Window.partitionBy(*groups).orderBy(F.col("rem").desc(), F.col(label).asc())
+    return t.withColumn(
+        "quota", F.col("base") + F.when(F.row_number().over(order) <= F.col("spare"), 1).otherwise(0)
+    ).select(*groups, label, "n_c", "N", "C", "held", "keep", "quota")
+
+
 def stratified_stage(df: DataFrame, held: Callable[[Column, Column], Column], stage: str, *,
                      groups: tuple[str, ...] = (), label: str = "intent", text: str = "instruction",
-                     key: str = "row_id", seed: int = 42) -> DataFrame:
-    """Add boolean ``held_out`` for one stratified stage."""
-    quotas = class_quotas(df, groups, label, held).select(*groups, label, "quota")
+                     key: str = "row_id", seed: int = 42, quotas: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``held_out`` for one stratified stage (``quotas`` may be given precomputed)."""
+    if quotas is None:
+        quotas = class_quotas(df, groups, label, held)
+    quotas = quotas.select(*groups, label, "quota")
     ranked = rank_within_class(df.withColumn("_h", rank_hash(text, stage, seed)), groups, label, "_h", key)
-    return (ranked.join(bounded_broadcast(quotas), [*groups, label])
+    return (ranked.join(quotas, [*groups, label])
             .withColumn("held_out", F.col("class_rank") > F.col("quota"))
             .drop("_h", "class_rank", "quota"))
 
@@ -88,11 +96,24 @@ def ceil_fraction(numerator: int, denominator: int) -> Callable[[Column, Column]
 
 def stratified_split(df: DataFrame, *, label: str = "intent", text: str = "instruction", key: str = "row_id",
                      seed: int = 42) -> DataFrame:
-    """70/10/20 split: test holds ceil(0.2·N); validation ceil(0.125·K) of the K rows left."""
-    first = stratified_stage(df, ceil_fraction(1, 5), "test", label=label, text=text, key=key, seed=seed)
+    """70/10/20 split: test holds ceil(0.2·N); validation ceil(0.125·K) of the K rows left.
+
+    The class counts are aggregated once: the rows a class keeps in the test
+    stage are exactly its quota, so the validation quotas follow from the
+    first quota table without another pass.  The first stage's result is
+    checkpointed to the shared checkpoint folder, so the second stage and the
+    final union read it instead of recomputing it.
+    """
+    first_quotas = class_quotas(df, (), label, ceil_fraction(1, 5))
+    first = stratified_stage(df, ceil_fraction(1, 5), "test", label=label, text=text, key=key, seed=seed,
+                             quotas=first_quotas)
+    first = cut_lineage(first)
+    second_counts = first_quotas.select(label, F.col("quota").alias("n_c"))
+    second_quotas = quotas_from_counts(second_counts, (), label, ceil_fraction(1, 8))
     test = first.where("held_out").drop("held_out").withColumn("split", F.lit("test"))
     rest = first.where(~F.col("held_out")).drop("held_out")
-    second = stratified_stage(rest, ceil_fraction(1, 8), "validation", label=label, text=text, key=key, seed=seed)
+    second = stratified_stage(rest, ceil_fraction(1, 8), "validation", label=label, text=text, key=key, seed=seed,
+                              quotas=second_quotas)
     rest_split = second.withColumn("split", F.when(F.col("held_out"), "validation").otherwise("train")).drop("held_out")
     return rest_split.unionByName(test)
 

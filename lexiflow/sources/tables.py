@@ -24,10 +24,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Small lookup and log tables: broadcast or collected, never worth spreading.
+LOOKUP_TABLES = frozenset({"label_map", "token_vocab", "candidate_models", "model_versions", "batch_log"})
+
+
 def load(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan one table; select ``columns`` so that the scan reads only those."""
     df = spark.read.parquet(table_path(source_dir, name))
-    return spread(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return df if name in LOOKUP_TABLES else spread(df)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
