@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.placeholders import fill, sql_fill
-from ..functions.text import PLACEHOLDER, has_placeholder, sql_null_like, sql_strip, sql_word_count
+from ..functions.text import PLACEHOLDER, has_placeholder, sql_null_like, sql_strip, sql_word_count, strip
 from ..operators import clean, profile
 from ..session import enforce, fresh_path
 from ..sources.tables import CORPUS_SCHEMA, load, read_declared, table_path
@@ -326,3 +326,29 @@ fgroups AS (SELECT instruction, min(row_id) AS row_id, arg_min(intent, row_id) A
                    min(intent) <> max(intent) AS conflicting FROM resolved GROUP BY instruction)
 SELECT row_id, instruction, intent FROM fgroups WHERE NOT conflicting
 """
+
+
+def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored labels that are not published labels, with the published label they match after
+    stripping and lower-casing (null when none does) and their row count.
+
+    This is the list behind a label-normalisation rule: padded or upper- and
+    title-cased spellings of a known intent, and values that match nothing.
+    """
+    from ..sources.tables import load as load_table
+    vocab = load_table(spark, source_dir, "label_map", ["intent"])
+    stored = messages(spark, source_dir).where(F.col("intent").isNotNull()).groupBy("intent").agg(
+        F.count(F.lit(1)).alias("rows"))
+    unknown = stored.join(F.broadcast(vocab), "intent", "left_anti").withColumn(
+        "_folded", F.lower(strip("intent")))
+    canonical = vocab.select(F.col("intent").alias("canonical"))
+    return unknown.join(F.broadcast(canonical), F.col("_folded") == F.col("canonical"), "left").select(
+        "intent", "canonical", F.col("rows").cast("long"))
+
+
+LABEL_VARIANTS_SQL = f"""
+WITH s AS (SELECT intent, count(*) AS rows FROM messages WHERE intent IS NOT NULL GROUP BY intent),
+u AS (SELECT * FROM s WHERE intent NOT IN (SELECT intent FROM label_map))
+SELECT u.intent, l.intent AS canonical, CAST(u.rows AS BIGINT) AS rows
+FROM u LEFT JOIN label_map l ON lower({sql_strip('u.intent')}) = l.intent
+"""

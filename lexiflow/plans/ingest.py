@@ -162,3 +162,18 @@ UNION ALL
 """
 
 DEDUP_LAKE_COMMANDS_SQL = "SELECT DISTINCT command_key, instruction, intent, kafka_timestamp FROM lake_commands"
+
+
+def redelivered_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each redelivered topic record with the offset of its first delivery."""
+    return topic.redeliveries(topic_records(spark, source_dir))
+
+
+REDELIVERED_RECORDS_SQL = """
+WITH g AS (SELECT topic, "partition", key, value, min("offset") AS first_offset FROM topic_log
+           GROUP BY ALL HAVING count(*) > 1)
+SELECT t.topic, t."partition", t."offset", g.first_offset FROM topic_log t
+JOIN g ON t.topic = g.topic AND t."partition" = g."partition" AND t.key IS NOT DISTINCT FROM g.key
+     AND t.value IS NOT DISTINCT FROM g.value
+WHERE t."offset" > g.first_offset
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``, which on a cluster names shared storage
     every executor can reach.  Jobs never fall back to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name shared storage")
     return root.rstrip("/")
@@ -78,18 +77,11 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, checked through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def makedirs_local(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
+    """Whether a Parquet table has been written at ``path``."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

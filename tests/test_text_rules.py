@@ -62,3 +62,12 @@ def test_conflicts(spark):
                                "row_id BIGINT, instruction STRING, intent STRING")
     rows = clean.label_conflicts(df).collect()
     assert [(r.instruction, r.intents, r.rows) for r in rows] == [("a", ["X", "x", "y"], 3)]
+
+
+def test_redeliveries_add_up_to_profile(spark):
+    from lexiflow.plans import ingest
+    from tests.oracle import data_dir
+    source = data_dir("sf0.01")
+    per_topic = {r.topic: r.redelivered for r in ingest.profile_topic_payloads(spark, source).collect()}
+    listed = {r.topic: r["count"] for r in ingest.redelivered_records(spark, source).groupBy("topic").count().collect()}
+    assert {t: listed.get(t, 0) for t in per_topic} == per_topic
