@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..operators import batches as bt
 from ..operators import evaluate as ev
 from ..operators import model as md
+from ..functions.text import is_blank
 from ..operators.clean import invalid_rows, require_rows
 from ..operators.splits import label_vocabulary
 from ..session import enforce, exists, fresh_path
@@ -175,10 +176,9 @@ def predict_messages(spark: SparkSession, messages: DataFrame, bundle_path: str,
                      key: str = "row_id", text: str = "instruction") -> DataFrame:
     """Score every valid message with a bundle; null or blank texts are reported, not scored."""
     require_rows(messages, "prediction input")
-    bad = invalid_rows(messages, key, (text,))
     target = rejects or fresh_path(spark, "rejected_messages")
-    bad.write.mode("overwrite").parquet(target)
-    valid = messages.join(bad.select(key), key, "left_anti")
+    invalid_rows(messages, key, (text,)).write.mode("overwrite").parquet(target)
+    valid = messages.where(~is_blank(text))
     bundle = md.load_bundle(spark, bundle_path)
     return md.predict(bundle, valid, key, text).select(key, "predicted_intent", F.col("label_id").cast("int"))
 
@@ -270,7 +270,7 @@ def predict_with_onnx_bundle(spark: SparkSession, messages: DataFrame, bundle: s
     if "/" not in model_path:
         model_path = f"{bundle}/{model_path}"
     require_rows(messages, "prediction input")
-    valid = messages.join(invalid_rows(messages, key, (text,)).select(key), key, "left_anti")
+    valid = messages.where(~is_blank(text))
     ids = tk.tokenize_subwords(valid.select(key, strip(text).alias(text)), spark.read.parquet(f"{bundle}/tokenizer"),
                                int(manifest["max_length"]), text, key)
     scored = onnx_scoring.score_ids(ids, onnx_scoring.read_model_bytes(spark, model_path))
