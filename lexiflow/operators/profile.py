@@ -66,28 +66,30 @@ def length_summary(df: DataFrame, text: str = "instruction") -> DataFrame:
 def length_histogram(df: DataFrame, text: str = "instruction", bins: int = 16) -> DataFrame:
     """Equal-width histogram of word counts; the last bin is closed.
 
-    The bounds are one scalar subquery (a single global aggregate row); the
-    counts are a partial aggregation into at most ``bins`` groups.  All bins
-    appear, empty ones with zero rows; if every text has the same length all
-    rows fall in the middle bin.
+    The texts are read once, into rows per distinct word count (a table no
+    longer than the longest text).  Bounds, bins and counts come from that
+    table; the unpartitioned window runs over it, not over the corpus.  All
+    bins appear, empty ones with zero rows; if every text has the same length
+    all rows fall in the middle bin.
     """
-    spark = df.sparkSession
-    wc = df.select(word_count(text).alias("w"))
-    bounds = wc.select(F.struct(F.min("w").alias("lo"), F.max("w").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    b = F.when(hi == lo, F.lit(bins // 2)).otherwise(
-        F.least(F.lit(bins - 1), F.floor((F.col("w") - lo) * bins / (hi - lo)))
-    ).cast("int")
-    counts = wc.where(F.col("w").isNotNull()).select(b.alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("rows"))
-    width = (hi - lo) / bins
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    freq = df.select(word_count(text).alias("w")).where(F.col("w").isNotNull()).groupBy("w").agg(
+        F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy()
+    lo, hi = F.min("w").over(everything), F.max("w").over(everything)
+    binned = freq.select(
+        F.when(hi == lo, F.lit(bins // 2)).otherwise(
+            F.least(F.lit(bins - 1), F.floor((F.col("w") - lo) * bins / (hi - lo)))).cast("int").alias("bin"),
+        "n", lo.alias("lo"), hi.alias("hi"))
+    counts = binned.groupBy("bin").agg(F.sum("n").alias("rows"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    all_bins = counts.agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")).select(
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "hi")
+    width = (F.col("hi") - F.col("lo")) / bins
     return (
-        all_bins.join(counts, "bin", "left")
+        all_bins.join(counts.select("bin", "rows"), "bin", "left")
         .select(
             "bin",
-            (lo + F.col("bin") * width).cast("double").alias("lower"),
-            (lo + (F.col("bin") + 1) * width).cast("double").alias("upper"),
+            (F.col("lo") + F.col("bin") * width).cast("double").alias("lower"),
+            (F.col("lo") + (F.col("bin") + 1) * width).cast("double").alias("upper"),
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         )
     )
