@@ -114,9 +114,10 @@ SELECT batch_id, instruction, intent, CASE WHEN rk > quota THEN 'validation' ELS
 def prepare_retrain_batch(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """Training input (label ids and train/validation split) of every batch that passes all gates."""
     rows, vocab = _rows(spark, source_dir), _vocab(spark, source_dir)
-    for r in bt.failed_batches(rows, vocab).collect():
+    failed = bt.failed_batches(rows, vocab).collect()
+    for r in failed:
         log.warning("batch %s rejected by gate %s", r["batch_id"], r["gate"])
-    return bt.prepare_batches(rows, vocab, seed=seed)
+    return bt.prepare_batches(rows, vocab, seed=seed, failed=[r["batch_id"] for r in failed])
 
 
 PREPARE_RETRAIN_BATCH_SQL = f"""
