@@ -14,7 +14,9 @@ import json
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
+                                       MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier,
+                                       NaiveBayes, NaiveBayesModel)
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,15 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 
 @dataclass
 class ModelConfig:
-    """What defines a candidate: its token limit, feature space and training budget."""
+    """What defines a candidate: learner, token limit, feature space and training budget.
+
+    ``learner`` is ``softmax`` (a perceptron without hidden layer; trains in
+    rounds and can start from earlier weights), ``logistic`` (multinomial
+    logistic regression) or ``naive_bayes``; the last two train in one round.
+    """
 
     name: str = "softmax"
+    learner: str = "softmax"
     max_length: int = 24
     num_features: int = 1 << 12
     rounds: int = 5
@@ -54,7 +62,17 @@ def features(df: DataFrame, config: ModelConfig, text: str = "instruction") -> D
     return tf.transform(staged).drop("_tok", "_terms")
 
 
+WARM_STARTABLE = ("softmax",)
+MODEL_CLASSES = {"softmax": MultilayerPerceptronClassificationModel, "logistic": LogisticRegressionModel,
+                 "naive_bayes": NaiveBayesModel}
+
+
 def fit_round(train: DataFrame, config: ModelConfig, n_classes: int, initial=None):
+    if config.learner == "logistic":
+        return LogisticRegression(family="multinomial", maxIter=config.rounds * config.iterations_per_round,
+                                  regParam=1e-4, labelCol="label", featuresCol="features").fit(train)
+    if config.learner == "naive_bayes":
+        return NaiveBayes(modelType="multinomial", labelCol="label", featuresCol="features").fit(train)
     mlp = MultilayerPerceptronClassifier(layers=[config.num_features, n_classes], maxIter=config.iterations_per_round,
                                          seed=config.seed, labelCol="label", featuresCol="features", blockSize=256)
     if initial is not None:
@@ -83,17 +101,18 @@ def train_rounds(train: DataFrame, validation: DataFrame, vocab: DataFrame, conf
     history rows).  ``train`` and ``validation`` carry ``label`` (double) and
     ``features``; they are cached for the rounds and released afterwards.
     """
+    if initial is not None and config.learner not in WARM_STARTABLE:
+        raise ValueError(f"learner {config.learner!r} cannot continue from earlier weights")
     n_classes = vocab.count()
     train = train.select("label", "features").cache()
     validation = validation.select("label_id_true", "features").cache()
     lookup = bounded_broadcast(vocab.select(F.col("label_id").cast("int"), "intent"))
     history, best, best_round, weights = [], None, 0, initial
-    for r in range(1, config.rounds + 1):
+    rounds = config.rounds if config.learner in WARM_STARTABLE else 1
+    for r in range(1, rounds + 1):
         model = fit_round(train, config, n_classes, weights)
-        weights = model.weights
-        summary = model.summary() if callable(model.summary) else model.summary
-        objective = summary.objectiveHistory
-        loss = float(objective[-1]) if objective else float("nan")
+        weights = model.weights if config.learner in WARM_STARTABLE else None
+        loss = _training_loss(model)
         scored = score(model, validation).join(lookup.withColumnRenamed("intent", "predicted"), "label_id", "left")
         scored = scored.join(lookup.withColumnRenamed("label_id", "label_id_true").withColumnRenamed(
             "intent", "actual"), "label_id_true", "left").withColumn("g", F.lit(1))
@@ -114,6 +133,14 @@ def train_rounds(train: DataFrame, validation: DataFrame, vocab: DataFrame, conf
     return best, history
 
 
+def _training_loss(model) -> float:
+    if not getattr(model, "hasSummary", False):
+        return float("nan")
+    summary = model.summary() if callable(model.summary) else model.summary
+    objective = getattr(summary, "objectiveHistory", None)
+    return float(objective[-1]) if objective else float("nan")
+
+
 def labelled(df: DataFrame, vocab: DataFrame, config: ModelConfig, label_col: str = "label") -> DataFrame:
     """Rows whose intent is in ``vocab``, with features and the numeric label."""
     lookup = bounded_broadcast(vocab.select("intent", F.col("label_id").cast("int")))
@@ -149,7 +176,7 @@ def save_bundle(spark: SparkSession, path: str, model, config: ModelConfig, voca
 
 @dataclass
 class Bundle:
-    model: MultilayerPerceptronClassificationModel
+    model: object
     config: ModelConfig
     labels: DataFrame
     manifest: dict
@@ -159,7 +186,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Load a bundle written by :func:`save_bundle`; reads only files inside ``path``."""
     row = spark.read.json(f"{path}/manifest").first().asDict()
     config = ModelConfig(**json.loads(row["config"]))
-    model = MultilayerPerceptronClassificationModel.load(f"{path}/model")
+    model = MODEL_CLASSES[config.learner].load(f"{path}/model")
     labels = spark.read.parquet(f"{path}/labels")
     return Bundle(model, config, labels, row)
 

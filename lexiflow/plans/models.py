@@ -144,7 +144,7 @@ def train_and_select(spark: SparkSession, source_dir: str, registry: str | None
 
     staged = fresh_path(spark, "winner")
     model.write().overwrite().save(staged)
-    reloaded = md.MultilayerPerceptronClassificationModel.load(staged)
+    reloaded = md.MODEL_CLASSES[config.learner].load(staged)
     agree = (md.score(model, validation).select("row_id", F.col("label_id").alias("a"))
              .join(md.score(reloaded, validation).select("row_id", F.col("label_id").alias("b")), "row_id"))
     enforce(agree.where(F.col("a") != F.col("b")), "export_parity")
