@@ -305,7 +305,14 @@ def prepare_corpus(spark: SparkSession, source_dir: str, seed: int = 42, output:
     recompute the preparation.
     """
     out = output or fresh_path(spark, "prepared")
-    prepare(messages(spark, source_dir), seed).write.mode("overwrite").partitionBy("status").parquet(out)
+    # The four outcome branches all start from the same scan; persisting it
+    # (memory, spilling to disk) reads the source once.  Lost blocks are
+    # recomputed from the scan.
+    source = messages(spark, source_dir).persist()
+    try:
+        prepare(source, seed).write.mode("overwrite").partitionBy("status").parquet(out)
+    finally:
+        source.unpersist()
     rows = spark.read.parquet(out)
     report = rows.agg(
         F.sum(F.col("copies") - 1).alias("removed_first_dedup"),
