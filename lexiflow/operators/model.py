@@ -43,7 +43,7 @@ class ModelConfig:
     name: str = "softmax"
     learner: str = "softmax"
     max_length: int = 24
-    num_features: int = 1 << 12
+    num_features: int = 1 << 11
     rounds: int = 5
     iterations_per_round: int = 10
     seed: int = 42
