@@ -252,12 +252,17 @@ def approx_distinct_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def prepare(messages_df: DataFrame, seed: int = 42) -> DataFrame:
     """Clean → gate conflicts → dedup → fill → quarantine unresolved → gate conflicts → dedup.
 
-    Returns every input row once, with a ``status``: ``kept`` for the prepared
-    corpus, else why it left: ``null_or_blank``, ``conflicting_label``,
-    ``duplicate`` (an earlier row has the text), ``unresolved_placeholder``,
-    ``conflicting_label_after_fill`` or ``duplicate_after_fill``.  ``original``
-    is the text before filling; ``copies`` counts the rows a first-seen text
-    stood for.  One query computes all of it, so shared shuffles run once.
+    Returns one row per prepared message (``status`` ``kept``) and one per
+    quarantined row, whose status says why: ``null_or_blank``,
+    ``conflicting_label``, ``unresolved_placeholder`` or
+    ``conflicting_label_after_fill``.  Rows removed as duplicates are not
+    listed; ``copies`` counts the valid input rows an output row stands for
+    and ``merged`` the filled rows a kept row stands for, so the rows each
+    dedup removed follow from the output.
+
+    Texts are grouped with partial aggregation, so a text held by a third
+    of all rows collapses before the shuffle; only rows of conflicting texts
+    are joined back to the groups.
     """
     missing = [c for c in COLS if c not in messages_df.columns]
     if missing:
@@ -267,40 +272,40 @@ def prepare(messages_df: DataFrame, seed: int = 42) -> DataFrame:
            | (F.col("intent") == ""))
     valid = normalized.where(~bad)
     g1 = clean.text_groups(valid)
-    marked = valid.join(g1.select("instruction", F.col("row_id").alias("_first"), "conflicting", "copies"),
-                        "instruction")
-    first_pass = marked.select(
-        "row_id", "instruction", "intent",
-        F.when(F.col("conflicting"), "conflicting_label").when(F.col("row_id") != F.col("_first"), "duplicate")
-        .alias("status"),
-        F.when(~F.col("conflicting") & (F.col("row_id") == F.col("_first")), F.col("copies")).alias("copies"))
-    removed = first_pass.where(F.col("status").isNotNull()).select(
-        "row_id", "instruction", "intent", F.col("instruction").alias("original"), "status", "copies")
-    filled = first_pass.where(F.col("status").isNull()).select(
+    conflicted = valid.join(g1.where("conflicting").select("instruction"), "instruction", "left_semi").select(
+        "row_id", "instruction", "intent", F.col("instruction").alias("original"),
+        F.lit("conflicting_label").alias("status"), F.lit(None).cast("long").alias("copies"),
+        F.lit(None).cast("long").alias("merged"))
+    filled = g1.where(~F.col("conflicting")).select(
         "row_id", fill("instruction", seed).alias("instruction"), "intent", F.col("instruction").alias("original"),
         "copies")
-    unresolved = filled.where(has_placeholder("instruction")).withColumn(
-        "status", F.lit("unresolved_placeholder"))
+    unresolved = filled.where(has_placeholder("instruction")).select(
+        "row_id", "instruction", "intent", "original", F.lit("unresolved_placeholder").alias("status"), "copies",
+        F.lit(None).cast("long").alias("merged"))
     resolved = filled.where(~has_placeholder("instruction"))
-    g2 = clean.text_groups(resolved.select(*COLS))
-    second = resolved.join(g2.select("instruction", F.col("row_id").alias("_first"), "conflicting"), "instruction")
-    second = second.withColumn("status", F.when(F.col("conflicting"), "conflicting_label_after_fill")
-                               .when(F.col("row_id") != F.col("_first"), "duplicate_after_fill")
-                               .otherwise("kept")).drop("_first", "conflicting")
-    invalid = normalized.where(bad).select("row_id", "instruction", "intent", F.col("instruction").alias("original"),
-                                           F.lit("null_or_blank").alias("status"), F.lit(None).cast("long").alias(
-                                               "copies"))
-    cols = ["row_id", "instruction", "intent", "original", "status", "copies"]
-    return invalid.select(*cols).unionByName(removed.select(*cols)).unionByName(
-        unresolved.select(*cols)).unionByName(second.select(*cols))
+    g2 = resolved.groupBy("instruction").agg(
+        F.min("row_id").alias("row_id"), F.min_by("intent", "row_id").alias("intent"),
+        F.min_by("original", "row_id").alias("original"), F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("merged"), (F.min("intent") != F.max("intent")).alias("conflicting"))
+    kept = g2.where(~F.col("conflicting")).select(
+        "row_id", "instruction", "intent", "original", F.lit("kept").alias("status"), "copies", "merged")
+    conflicted_after = resolved.join(g2.where("conflicting").select("instruction"), "instruction", "left_semi").select(
+        "row_id", "instruction", "intent", "original", F.lit("conflicting_label_after_fill").alias("status"),
+        "copies", F.lit(None).cast("long").alias("merged"))
+    invalid = normalized.where(bad).select(
+        "row_id", "instruction", "intent", F.col("instruction").alias("original"),
+        F.lit("null_or_blank").alias("status"), F.lit(None).cast("long").alias("copies"),
+        F.lit(None).cast("long").alias("merged"))
+    return invalid.unionByName(conflicted).unionByName(unresolved).unionByName(conflicted_after).unionByName(kept)
 
 
 def prepare_corpus(spark: SparkSession, source_dir: str, seed: int = 42, output: str | None = None) -> DataFrame:
     """Prepared corpus: clean, conflict-free, deduplicated and placeholder-filled; written as a table.
 
-    Every input row is written once under ``output`` (a fresh folder by
-    default), partitioned by status: ``status=kept`` is the prepared corpus
-    and the other partitions are the quarantine with its reasons.  The
+    The prepared rows and the quarantine are written once under ``output``
+    (a fresh folder by default), partitioned by status: ``status=kept`` is the
+    prepared corpus and the other partitions are the quarantine with its
+    reasons.  The
     returned DataFrame reads the kept partition back, so later jobs do not
     recompute the preparation.
     """
@@ -315,8 +320,8 @@ def prepare_corpus(spark: SparkSession, source_dir: str, seed: int = 42, output:
         source.unpersist()
     rows = spark.read.parquet(out)
     report = rows.agg(
-        F.sum(F.col("copies") - 1).alias("removed_first_dedup"),
-        F.count_if(F.col("status") == "duplicate_after_fill").alias("removed_second_dedup"),
+        F.sum(F.col("copies") - F.coalesce(F.col("merged"), F.lit(1))).alias("removed_first_dedup"),
+        F.sum(F.col("merged") - 1).alias("removed_second_dedup"),
         F.count_if((F.col("status") == "kept") & (F.col("original") != F.col("instruction"))).alias("filled"),
     ).first()
     examples = (rows.where((F.col("status") == "kept") & (F.col("original") != F.col("instruction")))
