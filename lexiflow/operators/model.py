@@ -51,12 +51,17 @@ class ModelConfig:
 
 
 def features(df: DataFrame, config: ModelConfig, text: str = "instruction") -> DataFrame:
-    """Add ``features``: hashed unigrams and bigrams of the first max_length − 2 words."""
+    """Add ``features``: hashed unigrams and bigrams of the words within the token limit.
+
+    Like the sequence models the candidates stand for, a model sees at most
+    ``max_length`` tokens of a text, two of which are the start and end
+    markers, so the first max_length − 2 words are used.
+    """
     toks = F.slice(F.regexp_extract_all(F.lower(strip(text)), F.lit("(" + TOKEN + ")"), 1), 1,
                    max(config.max_length - 2, 1))
     staged = df.withColumn("_tok", toks)
-    bigrams = F.transform(F.arrays_zip(F.slice("_tok", 1, 10_000), F.slice("_tok", 2, 10_000)),
-                          lambda p: F.concat_ws(" ", p["0"], p["1"]))
+    following = F.slice("_tok", 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
+    bigrams = F.transform(F.arrays_zip(F.col("_tok"), following), lambda p: F.concat_ws(" ", p["_tok"], p["1"]))
     staged = staged.withColumn("_terms", F.concat("_tok", F.filter(bigrams, lambda b: F.instr(b, " ") > 0)))
     tf = HashingTF(inputCol="_terms", outputCol="features", numFeatures=config.num_features, binary=True)
     return tf.transform(staged).drop("_tok", "_terms")
