@@ -231,7 +231,7 @@ def retrain(spark: SparkSession, registry: str, batch_log: DataFrame, rows: Data
         log.warning("batch %s %s", batch_id, status)
         _record(spark, registry, batch_id, status)
         return {"batch_id": batch_id, "status": status, **unchanged}
-    prepared = bt.prepare_batches(batch, vocab, seed=seed)
+    prepared = bt.prepare_batches(batch, vocab, seed=seed, failed=[])
     bundle = md.load_bundle(spark, live_bundle_path(spark, registry))
     config = bundle.config
     config.rounds = 5
