@@ -85,7 +85,7 @@ def has_non_ascii(c: str | Column) -> Column:
     return col_of(c).rlike(NON_ASCII)
 
 
-# --- the same rules as DuckDB SQL fragments, for the reference queries -------
+# --- the same rules as DuckDB SQL fragments, for the queries tests compare with ---
 
 def sql_strip(expr: str) -> str:
     """DuckDB expression stripping ``expr`` like :func:`strip`."""
