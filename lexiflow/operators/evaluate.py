@@ -31,15 +31,19 @@ def pair_counts(pred: DataFrame, group: tuple[str, ...] = GROUP, actual: str = "
 
 
 def label_stats(pairs: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
-    """Per (group, label): tp, support (actual count) and pcount (predicted count)."""
-    as_actual = pairs.select(
-        *group, F.col("actual").alias("label"), F.col("n").alias("support"),
-        F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0).alias("tp"),
-        F.lit(0).cast("long").alias("pcount"))
-    as_predicted = pairs.select(
-        *group, F.col("predicted").alias("label"), F.lit(0).cast("long").alias("support"),
-        F.lit(0).cast("long").alias("tp"), F.col("n").alias("pcount"))
-    both = as_actual.unionByName(as_predicted).where(F.col("label").isNotNull())
+    """Per (group, label): tp, support (actual count) and pcount (predicted count).
+
+    Each pair row is exploded into its two roles (as the actual and as the
+    predicted label), so the pair counts are computed once.
+    """
+    roles = F.explode(F.array(
+        F.struct(F.col("actual").alias("label"), F.col("n").alias("support"),
+                 F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0).alias("tp"),
+                 F.lit(0).cast("long").alias("pcount")),
+        F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("support"),
+                 F.lit(0).cast("long").alias("tp"), F.col("n").alias("pcount")),
+    )).alias("r")
+    both = pairs.select(*group, roles).select(*group, "r.*").where(F.col("label").isNotNull())
     return both.groupBy(*group, "label").agg(
         F.sum("tp").alias("tp"), F.sum("support").alias("support"), F.sum("pcount").alias("pcount"))
 
