@@ -97,16 +97,19 @@ def classification_report(pred: DataFrame, vocab: DataFrame, group: tuple[str, .
         (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
         (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"),
-        F.sum("support").alias("rows"))
-    macro = summary.select(*group, F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                           F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("rows").alias("support"))
-    weighted = summary.select(*group, F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"),
-                              F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("rows").alias("support"))
-    accuracy = groups.select(*group, F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                             F.lit(None).cast("double").alias("recall"),
-                             (F.col("correct") / F.col("total")).alias("f1"), F.col("total").alias("support"))
+        F.sum("support").alias("rows")).join(groups, list(group))
+    none = F.lit(None).cast("double")
+    rows = F.explode(F.array(
+        F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"), F.col("mr").alias("recall"),
+                 F.col("mf").alias("f1"), F.col("rows").alias("support")),
+        F.struct(F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"), F.col("wr").alias("recall"),
+                 F.col("wf").alias("f1"), F.col("rows").alias("support")),
+        F.struct(F.lit("accuracy").alias("label"), none.alias("precision"), none.alias("recall"),
+                 (F.col("correct") / F.col("total")).alias("f1"), F.col("total").alias("support")),
+    )).alias("s")
+    summary_rows = summary.select(*group, rows).select(*group, "s.*")
     labels = per_label.select(*group, "label", "precision", "recall", "f1", "support")
-    out = labels.unionByName(macro).unionByName(weighted).unionByName(accuracy)
+    out = labels.unionByName(summary_rows)
     return out.select(*group, "label", F.col("precision").cast("double"), F.col("recall").cast("double"),
                       F.col("f1").cast("double"), F.col("support").cast("long"))
 
