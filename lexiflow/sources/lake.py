@@ -111,6 +111,7 @@ def rewrite_distinct(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def preview(spark: SparkSession, name: str, n: int = 10) -> DataFrame:
-    """``n`` rows of the current table (which rows is unspecified)."""
-    return read_table(spark, name).limit(n)
+def preview(spark: SparkSession, name: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows of the current table: any ``n`` rows, or the first ``n`` in ``order_by`` order."""
+    table = read_table(spark, name)
+    return (table.orderBy(*order_by) if order_by else table).limit(n)
