@@ -42,3 +42,22 @@ def test_encode_decode_round_trip(spark):
     assert b'{"instruction":"a"}' in values and b"{}" in values
     back = [(r.instruction, r.intent, r.malformed) for r in topic.decode_records(enc).collect()]
     assert sorted(back, key=str) == sorted([(a, b, False) for a, b in rows], key=str)
+
+
+def test_lake_rerun_doubles_and_dedup_is_idempotent(spark):
+    import uuid
+
+    from lexiflow.plans import ingest
+    from lexiflow.session import fresh_path
+    from lexiflow.sources import lake
+    name = f"lake_test.commands_{uuid.uuid4().hex[:8]}"
+    lake.ensure_table(spark, name, fresh_path(spark, "lake_test"))
+    records = topic.read_topic(spark, path=f"{data_dir('sf0.001')}/topic_log.parquet")
+    batch = records.count()
+    assert ingest.ingest_topic(spark, records, name).count() == batch
+    assert ingest.ingest_topic(spark, records, name).count() == 2 * batch
+    once = ingest.dedup_table(spark, name).count()
+    assert once == lake.read_table(spark, name).distinct().count() < 2 * batch
+    assert ingest.dedup_table(spark, name).count() == once
+    assert ingest.merge_topic(spark, records, name).count() == once
+    assert lake.preview(spark, name, 3, ["kafka_timestamp"]).count() == 3
