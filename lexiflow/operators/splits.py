@@ -108,7 +108,7 @@ def stratified_split(df: DataFrame, *, label: str = "intent", text: str = "instr
     first = stratified_stage(df, ceil_fraction(1, 5), "test", label=label, text=text, key=key, seed=seed,
                              quotas=first_quotas)
     first = cut_lineage(first)
-    second_counts = first_quotas.select(label, F.col("quota").alias("n_c"))
+    second_counts = first_quotas.where(F.col("quota") > 0).select(label, F.col("quota").alias("n_c"))
     second_quotas = quotas_from_counts(second_counts, (), label, ceil_fraction(1, 8))
     test = first.where("held_out").drop("held_out").withColumn("split", F.lit("test"))
     rest = first.where(~F.col("held_out")).drop("held_out")
