@@ -79,3 +79,23 @@ def test_split_sizes_follow_the_quota_law(spark, sizes):
             if k:
                 want[(split, c)] = k
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.dictionaries(st.sampled_from([f"c{i}" for i in range(8)]), st.integers(1, 30), min_size=1))
+def test_holdout_follows_the_quota_law(spark, sizes):
+    from lexiflow.operators import splits as sp
+    rows = [(7, f"{c} text {j}", c) for c, k in sizes.items() for j in range(k)]
+    df = spark.createDataFrame(rows, "batch_id BIGINT, instruction STRING, intent STRING")
+    n, classes = sum(sizes.values()), len(sizes)
+    held = max(classes, round(n * 0.2))
+    failing = sp.holdout_failures(df).count()
+    assert failing == (1 if n - held < classes else 0)
+    if failing:
+        return
+    kept = python_quotas(sizes, lambda n_, c_: max(c_, round(n_ * 0.2)))
+    out = sp.stratified_holdout(df)
+    got = {r.intent: r.n for r in out.where("split = 'train'").groupBy("intent").agg(F.count("*").alias("n"))
+           .collect()}
+    assert got == {c: k for c, k in kept.items() if k}
+    assert out.count() == n
