@@ -177,3 +177,19 @@ JOIN g ON t.topic = g.topic AND t."partition" = g."partition" AND t.key IS NOT D
      AND t.value IS NOT DISTINCT FROM g.value
 WHERE t."offset" > g.first_offset
 """
+
+
+def late_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of both topics delivered with a broker time earlier than a lower offset's."""
+    return topic.late_records(topic_records(spark, source_dir))
+
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", "timestamp",
+                  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+           FROM topic_log)
+SELECT topic, "partition", "offset", "timestamp", latest_before,
+       (epoch_us(latest_before) - epoch_us("timestamp")) / 1000000.0 AS behind_seconds
+FROM r WHERE "timestamp" < latest_before
+"""

@@ -61,3 +61,12 @@ def test_lake_rerun_doubles_and_dedup_is_idempotent(spark):
     assert ingest.dedup_table(spark, name).count() == once
     assert ingest.merge_topic(spark, records, name).count() == once
     assert lake.preview(spark, name, 3, ["kafka_timestamp"]).count() == 3
+
+
+def test_late_records_blocks_do_not_change_the_result(spark):
+    path = f"{data_dir('sf0.01')}/topic_log.parquet"
+    records = topic.read_topic(spark, path=path).unionByName(
+        topic.read_topic(spark, topic.STREAM_TOPIC, path=path))
+    whole = {tuple(r) for r in topic.late_records(records).collect()}
+    blocked = {tuple(r) for r in topic.late_records(records, block=97).collect()}
+    assert whole == blocked and whole
