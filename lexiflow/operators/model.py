@@ -163,19 +163,19 @@ def save_bundle(spark: SparkSession, path: str, model, config: ModelConfig, voca
     A cold load needs nothing but this folder.  The manifest is one JSON row
     written through Spark, so ``path`` may be any shared file system.
     """
-    model.write().overwrite().save(f"{path}/model")
-    vocab.select("intent", F.col("label_id").cast("int")).write.mode("overwrite").parquet(f"{path}/labels")
+    model.write().save(f"{path}/model")
+    vocab.select("intent", F.col("label_id").cast("int")).write.mode("errorifexists").parquet(f"{path}/labels")
     if token_vocab is not None:
-        token_vocab.select("token", "token_id").write.mode("overwrite").parquet(f"{path}/tokenizer")
+        token_vocab.select("token", "token_id").write.mode("errorifexists").parquet(f"{path}/tokenizer")
     full = dict(manifest)
     full.update({"model_path": f"{path}/model", "labels_path": f"{path}/labels",
                  "tokenizer_path": f"{path}/tokenizer", "max_length": config.max_length,
                  "config": json.dumps(config.__dict__)})
     spark.createDataFrame([tuple(str(v) if v is not None else None for v in full.values())],
-                          ", ".join(f"`{k}` STRING" for k in full)).coalesce(1).write.mode("overwrite").json(
+                          ", ".join(f"`{k}` STRING" for k in full)).coalesce(1).write.mode("errorifexists").json(
         f"{path}/manifest")
     for name, df in (reports or {}).items():
-        df.write.mode("overwrite").parquet(f"{path}/reports/{name}")
+        df.write.mode("errorifexists").parquet(f"{path}/reports/{name}")
     return path
 
 

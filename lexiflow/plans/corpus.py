@@ -310,7 +310,7 @@ def prepare_corpus(spark: SparkSession, source_dir: str, seed: int = 42, output:
     recompute the preparation.
     """
     out = output or fresh_path(spark, "prepared")
-    prepare(messages(spark, source_dir), seed).write.mode("overwrite").partitionBy("status").parquet(out)
+    prepare(messages(spark, source_dir), seed).write.mode("errorifexists").partitionBy("status").parquet(out)
     rows = spark.read.parquet(out)
     report = rows.agg(
         F.sum(F.col("copies") - F.coalesce(F.col("merged"), F.lit(1))).alias("removed_first_dedup"),

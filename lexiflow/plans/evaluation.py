@@ -160,7 +160,7 @@ def evaluate_and_select_candidate(spark: SparkSession, source_dir: str, toleranc
         "candidate", "accuracy", "macro_f1", "weighted_f1", F.col("cost").alias("latency_ms"), "is_winner",
         "test_accuracy", "test_macro_f1", "test_weighted_f1")
     out = output or fresh_path(spark, "candidate_summary")
-    summary.write.mode("overwrite").parquet(out)
+    summary.write.mode("errorifexists").parquet(out)
     log.info("winner %s", winner)
     return spark.read.parquet(out)
 

@@ -27,7 +27,7 @@ def decode_topic_records(spark: SparkSession, source_dir: str, quarantine: str |
     """Every record of both topics decoded; malformed payloads flagged and quarantined with their raw value."""
     decoded = topic.decode_records(topic_records(spark, source_dir), keep_raw=True)
     target = quarantine or fresh_path(spark, "topic_quarantine")
-    decoded.where("malformed").select("topic", "partition", "offset", "raw_value").write.mode("overwrite").parquet(
+    decoded.where("malformed").select("topic", "partition", "offset", "raw_value").write.mode("errorifexists").parquet(
         target)
     return decoded.drop("raw_value")
 

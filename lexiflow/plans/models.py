@@ -60,8 +60,8 @@ def train_classifier(spark: SparkSession, source_dir: str, config: md.ModelConfi
     train = md.labelled(splits.where(F.col("split") == "train"), vocab, config)
     validation = md.labelled(splits.where(F.col("split") == "validation"), vocab, config)
     model, history = md.train_rounds(train, validation, vocab, config)
-    model.write().overwrite().save(f"{out}/model")
-    history_frame(spark, history).write.mode("overwrite").parquet(f"{out}/history")
+    model.write().save(f"{out}/model")
+    history_frame(spark, history).write.mode("errorifexists").parquet(f"{out}/history")
     return spark.read.parquet(f"{out}/history")
 
 
@@ -143,7 +143,7 @@ def train_and_select(spark: SparkSession, source_dir: str, registry: str | None
     model, config, checkpoint, history, validation = trained[winner]
 
     staged = fresh_path(spark, "winner")
-    model.write().overwrite().save(staged)
+    model.write().save(staged)
     reloaded = md.MODEL_CLASSES[config.learner].load(staged)
     agree = (md.score(model, validation).select("row_id", F.col("label_id").alias("a"))
              .join(md.score(reloaded, validation).select("row_id", F.col("label_id").alias("b")), "row_id"))
@@ -177,7 +177,7 @@ def predict_messages(spark: SparkSession, messages: DataFrame, bundle_path: str,
     """Score every valid message with a bundle; null or blank texts are reported, not scored."""
     require_rows(messages, "prediction input")
     target = rejects or fresh_path(spark, "rejected_messages")
-    invalid_rows(messages, key, (text,)).write.mode("overwrite").parquet(target)
+    invalid_rows(messages, key, (text,)).write.mode("errorifexists").parquet(target)
     valid = messages.where(~is_blank(text))
     bundle = md.load_bundle(spark, bundle_path)
     return md.predict(bundle, valid, key, text).select(key, "predicted_intent", F.col("label_id").cast("int"))

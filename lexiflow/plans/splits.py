@@ -15,8 +15,12 @@ log = logging.getLogger("lexiflow")
 
 
 def write_splits(df: DataFrame, path: str) -> DataFrame:
-    """Write splits partitioned by ``split`` (replacing earlier output), read back and check them."""
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
+    """Write splits partitioned by ``split`` to a new folder, read back and check them.
+
+    Earlier output is never deleted: each run writes its own folder, and
+    readers move to the new one.
+    """
+    df.write.mode("errorifexists").partitionBy("split").parquet(path)
     back = df.sparkSession.read.parquet(path)
     expected = {"row_id", "instruction", "intent", "split"}
     if not expected <= set(back.columns):
@@ -42,7 +46,7 @@ def split_prepared(prepared: DataFrame, output: str, seed: int = 42, strict_cove
     if strict_coverage:
         enforce(coverage, "label_coverage")
     else:
-        coverage.write.mode("overwrite").parquet(f"{output}_coverage")
+        coverage.write.mode("errorifexists").parquet(f"{output}_coverage")
         gaps = back.sparkSession.read.parquet(f"{output}_coverage").count()
         if gaps:
             log.warning("label coverage: %d (split, label) gaps, listed in %s_coverage", gaps, output)

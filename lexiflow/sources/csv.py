@@ -50,6 +50,6 @@ def read_split_csv(spark: SparkSession, path: str, required: tuple[str, ...] = R
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a corpus as headered CSV with every field quoted."""
-    (df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    """Write a corpus as headered CSV with every field quoted, to a folder that does not exist yet."""
+    (df.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
