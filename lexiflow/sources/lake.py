@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_path, work_path
+
 LAKE_COLUMNS = ("command_key", "instruction", "intent", "kafka_timestamp")
 LAKE_DDL = "command_key STRING, instruction STRING, intent STRING, kafka_timestamp TIMESTAMP"
 
@@ -25,7 +27,6 @@ def ensure_table(spark: SparkSession, name: str, location: str | None = None, pr
     session's shared root, never in a machine-local warehouse folder.
     """
     if "." in name:
-        from ..session import work_path
         ns = name.rsplit(".", 1)[0]
         where_ns = namespace_location or work_path(spark, "catalog", ns)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{where_ns}'")
@@ -85,8 +86,7 @@ def merge_into(spark: SparkSession, df: DataFrame, name: str) -> int:
 
 
 def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder beside the shared root and read it back."""
-    from ..session import fresh_path
+    """Write ``df`` to a fresh folder under the shared root and read it back."""
     path = fresh_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
