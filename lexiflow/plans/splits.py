@@ -33,8 +33,8 @@ def split_prepared(prepared: DataFrame, output: str, seed: int = 42, strict_cove
 
     The row-count and leakage gates always fail the job.  Labels with too few
     rows to reach every split make the coverage gate fail on an otherwise
-    correct split, so by default its violations are written next to the
-    splits and logged; ``strict_coverage`` turns them into a failure.
+    correct split, so by default its violations are written inside the
+    split folder (``_coverage``) and logged; ``strict_coverage`` turns them into a failure.
     """
     back = write_splits(sp.stratified_split(prepared, seed=seed), output)
     source_rows = prepared.count()
@@ -46,10 +46,11 @@ def split_prepared(prepared: DataFrame, output: str, seed: int = 42, strict_cove
     if strict_coverage:
         enforce(coverage, "label_coverage")
     else:
-        coverage.write.mode("errorifexists").parquet(f"{output}_coverage")
-        gaps = back.sparkSession.read.parquet(f"{output}_coverage").count()
+        # Inside the split folder; the leading underscore hides it from readers of the splits.
+        coverage.write.mode("errorifexists").parquet(f"{output}/_coverage")
+        gaps = back.sparkSession.read.parquet(f"{output}/_coverage").count()
         if gaps:
-            log.warning("label coverage: %d (split, label) gaps, listed in %s_coverage", gaps, output)
+            log.warning("label coverage: %d (split, label) gaps, listed in %s/_coverage", gaps, output)
     log.info("split sizes %s", counts)
     return back
 
