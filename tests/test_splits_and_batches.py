@@ -63,3 +63,18 @@ def test_batch_gates(spark):
     assert (report[2].rows_in, report[2].rows_clean, report[2].pairs) == (5, 3, 2)
     assert (report[2].unknown_labels, report[2].rare_labels) == (1, 2)
     assert {r.batch_id for r in bt.prepare_batches(rows, vocab).collect()} == {1}
+
+
+def test_pending_batches_next_choice(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [(1, "p1", t, t), (2, "p2", t + dt.timedelta(hours=1), None), (3, "p3", t, None), (4, "p4", t, None),
+         (5, "p5", t - dt.timedelta(hours=1), None)],
+        "batch_id BIGINT, path STRING, arrived_at TIMESTAMP, processed_at TIMESTAMP")
+    rows = spark.createDataFrame([(2,), (3,), (4,), (4,), (1,)], "batch_id BIGINT")
+    got = {r.batch_id: (r.rows, r.is_next) for r in bt.pending_batches(log, rows).collect()}
+    # Batch 1 is processed; 5 arrived first but has no rows; 3 and 4 tie on time, so the smaller id wins.
+    assert got == {2: (1, False), 3: (1, True), 4: (2, False), 5: (0, False)}
+    none = bt.pending_batches(log.where("batch_id = 5"), rows).collect()
+    assert [(r.batch_id, r.is_next) for r in none] == [(5, False)]
