@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import sql_strip
 from ..operators import batches as bt
 from ..operators.clean import require_rows
+from ..session import fresh_path
 from ..sources.tables import load
 
 log = logging.getLogger("lexiflow")
@@ -111,12 +112,20 @@ SELECT batch_id, instruction, intent, CASE WHEN rk > quota THEN 'validation' ELS
 """
 
 
-def prepare_retrain_batch(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Training input (label ids and train/validation split) of every batch that passes all gates."""
+def prepare_retrain_batch(spark: SparkSession, source_dir: str, seed: int = 42,
+                          failures: str | None = None) -> DataFrame:
+    """Training input (label ids and train/validation split) of every batch that passes all gates.
+
+    Each failing batch is reported with the first gate it fails: logged and
+    written as a (batch_id, gate) table under ``failures`` (a fresh folder by
+    default).  The failure list has one row per batch.
+    """
     rows, vocab = _rows(spark, source_dir), _vocab(spark, source_dir)
     failed = bt.failed_batches(rows, vocab).collect()
     for r in failed:
         log.warning("batch %s rejected by gate %s", r["batch_id"], r["gate"])
+    spark.createDataFrame([(r["batch_id"], r["gate"]) for r in failed], "batch_id BIGINT, gate STRING") \
+        .write.mode("errorifexists").parquet(failures or fresh_path(spark, "retrain_gate_failures"))
     return bt.prepare_batches(rows, vocab, seed=seed, failed=[r["batch_id"] for r in failed])
 
 
