@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import decontaminate, language, line_quality, near_duplicates, packing
+from lexiflow.llm import decontaminate, language, line_quality, near_duplicates, packing, url_filter
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -54,3 +54,14 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(table(spark, source, "documents"))
+
+
+URL_RULES = (
+    url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"), url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"), url_filter.Rule("block", "com/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is worth fetching."""
+    return url_filter.judge(table(spark, source, "pages"), URL_RULES)
