@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import decontaminate, language, line_quality, near_duplicates, packing, url_filter
+from lexiflow.llm import (
+    decontaminate, language, license_scan, licenses, line_quality, near_duplicates, packing, personal_data, url_filter,
+)
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -65,3 +67,23 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether each page's URL is worth fetching."""
     return url_filter.judge(table(spark, source, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of the wording matches."""
+    return license_scan.scan(table(spark, source, "documents"), licenses.templates())
+
+
+def personal_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the spans to hide."""
+    found = personal_data.find_personal_data(table(spark, source, "documents"))
+
+    def listed(spans, kind):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])))
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base, more = listed(F.col("spans"), lambda s: s["kind"]), listed(F.col("revealing"), lambda s: F.lit("term"))
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(base, 256).alias("base_sha256"),
+                        F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(more, F.lit(""))).alias("spans"))
