@@ -89,3 +89,14 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
             .select(F.col("doc").alias(id_column), "n_words", F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
                     F.size(ids).cast("long").alias("n_items"), ids.alias("item_ids"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def keep_clean(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` without contaminated ones (see ``contamination`` for the options).
+
+    Contamination depends on the text alone, so rows are matched by a digest of it and need no id.
+    """
+    digest = F.md5(F.coalesce(F.col(text_column), F.lit("")))
+    hit = contamination(docs.select(digest.alias("text_digest"), F.col(text_column).alias("text")), items, "text_digest", "text", **options)
+    dropped = hit.where("contaminated").select("text_digest").distinct()
+    return docs.withColumn("text_digest", digest).join(dropped, "text_digest", "left_anti").select(docs.columns)

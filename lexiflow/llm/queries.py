@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm import (
-    decontaminate, language, license_scan, licenses, line_quality, near_duplicates, packing, personal_data, url_filter,
+    decontaminate, language, license_scan, licenses, line_dedup, line_quality, near_duplicates, packing, personal_data, url_filter,
 )
 
 
@@ -87,3 +87,8 @@ def personal_spans(spark: SparkSession, source: str) -> DataFrame:
     base, more = listed(F.col("spans"), lambda s: s["kind"]), listed(F.col("revealing"), lambda s: F.lit("term"))
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(base, 256).alias("base_sha256"),
                         F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(more, F.lit(""))).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that a similar line elsewhere makes redundant."""
+    return line_dedup.drop_repeated_lines(table(spark, source, "documents").select("doc_id", "text"))
