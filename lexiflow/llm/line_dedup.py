@@ -15,7 +15,9 @@ from lexiflow.llm.components import components
 from lexiflow.llm.tables import may_contain, membership_filter, written
 
 SEED = 42  # of Spark's xxhash64, so both sides number lines alike
-BLOCK = 1 << 20  # characters hashed at a time
+BLOCK = 1 << 17  # characters hashed at a time
+HELD = 256  # lines that a comparing task keeps
+PASSING = 1 << 16  # lines that it compares with them
 MAP_BITS = 1 << 24
 
 
@@ -40,11 +42,13 @@ def band_values(lines: list[str], shingle: int, bands: int, rows: int) -> np.nda
     # Pairs of a line's first shingle and the first one that reaches into the next line.
     edges = np.stack([ends - sizes, ends - shingle + 1], axis=1).ravel()
     edges = edges[edges < len(hashes)]
-    out = np.empty((len(lines), bands), np.uint64)
+    out, now = np.empty((len(lines), bands), np.uint64), np.empty_like(hashes)
     for band in range(bands):
         value = np.full(len(lines), band + 1, np.uint64)
         for row in range(rows):
-            least = np.minimum.reduceat((hashes ^ mix[band, row]) * odd[band, row], edges)[::2]
+            np.bitwise_xor(hashes, mix[band, row], out=now)
+            np.multiply(now, odd[band, row], out=now)
+            least = np.minimum.reduceat(now, edges)[::2]
             value = (value ^ least) * np.uint64(0x9E3779B97F4A7C15)
             value ^= value >> np.uint64(29)
         out[:, band] = value
@@ -122,15 +126,59 @@ def line_groups(docs: DataFrame, text_column: str = "text", similarity: float =
     groups = components(links)
 
     grouped = shared.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
-    apart = written(grouped.withColumn("main", F.min(F.when(F.col("line") == F.col("centre"), F.col("root"))).over(entry))
-                    .withColumn("split", F.min("root").over(entry) != F.max("root").over(entry)).where("split"), "lines-apart")
-    others = apart.where("root <> main and line <> centre").select("band", F.col("line").alias("x"), F.col("root").alias("x_root"))
-    rest = (others.join(apart.where("line <> centre"), "band").where("x_root <> root")
-            .select(F.least("x", "line").alias("a"), F.greatest("x", "line").alias("b")).distinct())
-    more = written(similar(rest, texts, shingle, similarity), "more-line-links")
+    apart = (grouped.withColumn("main", F.min(F.when(F.col("line") == F.col("centre"), F.col("root"))).over(entry))
+             .withColumn("split", F.min("root").over(entry) != F.max("root").over(entry)).where("split and line <> centre"))
+    more = written(links_between(apart, texts, shingle, similarity), "more-line-links")
     return groups if more.isEmpty() else components(links.union(more))
 
 
+def links_between(apart: DataFrame, texts: DataFrame, shingle: int, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the groups (``root``) that similar lines of one ``band`` are still in.
+
+    The lines outside the band's ``main`` group are compared with all its lines.  A task holds at
+    most ``HELD`` of the former and reads up to ``PASSING`` of the latter one by one, so even a
+    band with very many lines is spread over tasks and no pair becomes a row.  Two groups that a
+    task has linked are not compared again.
+    """
+    entry = Window.partitionBy("band")
+    outside = F.col("root") != F.col("main")
+    placed = (apart.withColumn("lines", F.count("*").over(entry)).withColumn("at", F.row_number().over(entry.orderBy("line")) - 1)
+              .withColumn("others", F.count(F.when(outside, 1)).over(entry))
+              .withColumn("other", F.count(F.when(outside, 1)).over(entry.orderBy("line")) - 1).join(texts, "line"))
+    held = placed.where(outside).select("band", F.expr(f"other div {HELD}").alias("block"),
+                                        F.explode(F.expr(f"sequence(0, (lines - 1) div {PASSING})")).alias("share"), F.lit(0).alias("role"), "line", "root", "words")
+    passing = placed.where("others > 0").select("band", F.explode(F.expr(f"sequence(0, (others - 1) div {HELD})")).alias("block"),
+                                                F.expr(f"at div {PASSING}").alias("share"), F.lit(1).alias("role"), "line", "root", "words")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, waiting, joined = None, [], {}
+
+        def group(root: int) -> int:
+            while root in joined:
+                root = joined[root]
+            return root
+
+        for batch in batches:
+            found = []
+            for band, block, share, role, line, root, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != (band, block, share):
+                    place, waiting, joined = (band, block, share), [], {}
+                own = frozenset(words[i:i + shingle] for i in range(len(words) - shingle + 1))
+                if not role:
+                    waiting.append((line, root, own))
+                    continue
+                for other, other_root, shingles_ in waiting:
+                    if (min(len(own), len(shingles_)) >= least * max(len(own), len(shingles_)) and group(root) != group(other_root)
+                            and len(own & shingles_) * (1 + least) >= least * (len(own) + len(shingles_))):
+                        joined[group(root)] = group(other_root)
+                        found.append((line, other))
+            columns = list(zip(*found, strict=True)) or [(), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    return (held.union(passing).repartition("band", "block", "share").sortWithinPartitions("band", "block", "share", "role")
+            .mapInArrow(run, "a bigint, b bigint"))
+
+
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` without the lines that repeat a similar line, and ``removed_lines`` with their numbers from 0.
 
@@ -154,6 +202,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (own.withColumn("owner", owner).join(repeated, "owner", "left")
+    return (own.withColumn("owner", owner).join(repeated.hint("shuffle_hash"), "owner", "left")
             .select(*[text.alias(c) if c == text_column else c for c in own.columns],
                     F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")))
