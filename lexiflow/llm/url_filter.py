@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.llm.tables import written
+from lexiflow.session import bounded_broadcast
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 START = "\x02"  # stands before the first character of a URL
@@ -95,18 +96,23 @@ def log_ratios(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def mean_log_ratio(urls: DataFrame, gains: DataFrame, order: int) -> DataFrame:
-    """``score`` per distinct ``url``: the log-likelihood difference divided by its length."""
-    return (grams(urls.select("url"), order).join(gains, "gram").groupBy("url").agg(F.sum("gain").alias("total"))
+    """``score`` per distinct ``url``: the log-likelihood difference divided by its length.
+
+    A gram is a few characters long, so the models' size follows from their row count; up to a
+    million rows they are sent to every task, larger ones are joined by a shuffle.
+    """
+    return (grams(urls.select("url"), order).join(bounded_broadcast(gains), "gram").groupBy("url").agg(F.sum("gain").alias("total"))
             .select("url", (F.col("total") / F.char_length("url")).alias("score")))
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url", id_column: str = "page_id",
-          order: int = 4, rejected_share: float = 0.05) -> DataFrame:
+          order: int = 4, error_share: float = 0.05) -> DataFrame:
     """A verdict for every URL: the longest fitting rule's, else the language models'.
 
     URLs that a rule allows or blocks teach the two models what accepted and rejected URLs look
-    like; all of them are counted, except every fifth, which calibrates the threshold: the score
-    that ``rejected_share`` of the allowed URLs there fall below.
+    like; all of them are counted, except every fifth, which calibrates the threshold: halfway between the
+    score that ``error_share`` of the allowed URLs there fall below and the one that as large a
+    share of the blocked URLs exceeds.
 
     Returns the id, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` (0 for a URL without
     characters that the models know).  A null URL or one without ``://`` has an empty host and
@@ -124,10 +130,14 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url", id_c
     scores = written(mean_log_ratio(ruled.select("url").distinct(), gains, order), "url-scores")
     both = known.agg((F.min("accepted") != F.max("accepted")).alias("both")).first().both
     if both:
-        least = scores.join(known.where(control & F.col("accepted")), "url").agg(F.percentile_approx("score", rejected_share, 10_000)).first()[0]
+        kinds = [(F.col("accepted"), error_share), (~F.col("accepted"), 1 - error_share)]
+        ends = scores.join(known.where(control), "url").agg(
+            *[F.percentile_approx(F.when(kind, F.col("score")), share, 10_000) for kind, share in kinds]).first()
+        found = [x for x in ends if x is not None]
+        least = sum(found) / max(len(found), 1)
     else:
-        scores, least = scores.withColumn("score", F.lit(0.0)), None
+        scores, least = scores.withColumn("score", F.lit(0.0)), 0.0
     score = F.coalesce("score", F.lit(0.0))
-    chosen = F.when(score >= F.lit(0.0 if least is None else least), "allow").otherwise("block")
+    chosen = F.when(score >= least, "allow").otherwise("block")
     return ruled.join(scores, "url", "left").select(
         F.col("page").alias(id_column), "host", "path", "rule", F.coalesce("ruled", chosen).alias("verdict"), score.alias("score"))
