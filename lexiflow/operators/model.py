@@ -33,7 +33,10 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 
 @dataclass
 class ModelConfig:
-    """What defines a candidate: learner, token limit, feature space and training budget.
+    """What defines a candidate: learner, feature space and training budget.
+
+    ``max_length`` is the token limit that the candidate's manifest states for sequence
+    models; the classifiers here read whole texts.
 
     ``learner`` is ``softmax`` (a perceptron without hidden layer; trains in
     rounds and can start from earlier weights), ``logistic`` (multinomial
@@ -43,7 +46,7 @@ class ModelConfig:
     name: str = "softmax"
     learner: str = "softmax"
     max_length: int = 24
-    num_features: int = 1 << 11
+    num_features: int = 1 << 12
     rounds: int = 5
     iterations_per_round: int = 10
     seed: int = 42
@@ -51,14 +54,8 @@ class ModelConfig:
 
 
 def features(df: DataFrame, config: ModelConfig, text: str = "instruction") -> DataFrame:
-    """Add ``features``: hashed unigrams and bigrams of the words within the token limit.
-
-    Like the sequence models the candidates stand for, a model sees at most
-    ``max_length`` tokens of a text, two of which are the start and end
-    markers, so the first max_length − 2 words are used.
-    """
-    toks = F.slice(F.regexp_extract_all(F.lower(strip(text)), F.lit("(" + TOKEN + ")"), 1), 1,
-                   max(config.max_length - 2, 1))
+    """Add ``features``: hashed unigrams and bigrams of all words of a text."""
+    toks = F.regexp_extract_all(F.lower(strip(text)), F.lit("(" + TOKEN + ")"), 1)
     staged = df.withColumn("_tok", toks)
     following = F.slice("_tok", 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
     bigrams = F.transform(F.arrays_zip(F.col("_tok"), following), lambda p: F.concat_ws(" ", p["_tok"], p["1"]))
@@ -147,8 +144,14 @@ def _training_loss(model) -> float:
 
 
 def labelled(df: DataFrame, vocab: DataFrame, config: ModelConfig, label_col: str = "label") -> DataFrame:
-    """Rows whose intent is in ``vocab``, with features and the numeric label."""
+    """Rows whose intent is in ``vocab``, with features and the numeric label.
+
+    Rows with any other label cannot be learnt or scored; their number is logged.
+    """
     lookup = bounded_broadcast(vocab.select("intent", F.col("label_id").cast("int")))
+    unknown = df.join(lookup, "intent", "left_anti").count()
+    if unknown:
+        log.warning("%d rows have a label outside the vocabulary and are left out", unknown)
     joined = df.join(lookup, "intent")
     return features(joined, config).withColumn(label_col, F.col("label_id").cast("double")).withColumn(
         "label_id_true", F.col("label_id"))

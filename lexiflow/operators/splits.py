@@ -67,8 +67,9 @@ def quotas_from_counts(counts: DataFrame, groups: tuple[str, ...], label: str,
     t = counts.withColumn("N", F.sum("n_c").over(g)).withColumn("C", F.count(F.lit(1)).over(g))
     t = t.withColumn("held", held(F.col("N"), F.col("C")).cast("long")).withColumn("keep", F.col("N") - F.col("held"))
     prod = F.col("n_c").cast(dec) * F.col("keep").cast(dec)
-    t = t.withColumn("base", F.floor(prod / F.col("N").cast(dec)).cast("long")).withColumn(
-        "rem", (prod % F.col("N").cast(dec)).cast(dec))
+    # Integer division: "/" would round a long quotient up before floor() sees it.
+    t = (t.withColumn("_prod", prod.cast(dec)).withColumn("base", F.expr(f"_prod div cast(N as {dec})"))
+         .withColumn("rem", (F.col("_prod") % F.col("N").cast(dec)).cast(dec)))
     t = t.withColumn("spare", F.col("keep") - F.sum("base").over(g))
     order = Window.partitionBy(*groups).orderBy(F.col("rem").desc(), F.col(label).asc())
     return t.withColumn(

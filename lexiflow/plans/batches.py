@@ -84,10 +84,14 @@ SELECT c.batch_id, c.instruction, c.intent, l.label_id FROM clean c LEFT JOIN la
 
 
 def stratified_holdout(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Per batch, a stratified 20% validation holdout of the distinct cleaned pairs."""
+    """Per batch, a stratified 20% validation holdout of the distinct cleaned pairs.
+
+    A batch fails, and has no rows here, if it would keep fewer training rows than it has labels.
+    """
     from ..operators.clean import dedup_pairs as pairs
-    from ..operators.splits import stratified_holdout as holdout
+    from ..operators.splits import holdout_failures, stratified_holdout as holdout
     p = pairs(bt.clean_batches(_rows(spark, source_dir)), ("batch_id",)).select("batch_id", "instruction", "intent")
+    p = p.join(holdout_failures(p).select("batch_id"), "batch_id", "left_anti")
     return holdout(p, seed=seed).select("batch_id", "instruction", "intent", "split")
 
 
@@ -108,7 +112,7 @@ r AS (SELECT h.batch_id, h.instruction, h.intent,
 
 STRATIFIED_HOLDOUT_SQL = f"""
 WITH {HOLDOUT_CTE}
-SELECT batch_id, instruction, intent, CASE WHEN rk > quota THEN 'validation' ELSE 'train' END AS split FROM r
+SELECT batch_id, instruction, intent, CASE WHEN rk > quota THEN 'validation' ELSE 'train' END AS split FROM r WHERE keep >= c
 """
 
 
@@ -116,17 +120,15 @@ def prepare_retrain_batch(spark: SparkSession, source_dir: str, seed: int = 42,
                           failures: str | None = None) -> DataFrame:
     """Training input (label ids and train/validation split) of every batch that passes all gates.
 
-    Each failing batch is reported with the first gate it fails: logged and
-    written as a (batch_id, gate) table under ``failures`` (a fresh folder by
-    default).  The failure list has one row per batch.
+    Each failing batch is reported with the first gate it fails, in a
+    (batch_id, gate) table under ``failures`` (a fresh folder by default).
     """
     rows, vocab = _rows(spark, source_dir), _vocab(spark, source_dir)
-    failed = bt.failed_batches(rows, vocab).collect()
-    for r in failed:
-        log.warning("batch %s rejected by gate %s", r["batch_id"], r["gate"])
-    spark.createDataFrame([(r["batch_id"], r["gate"]) for r in failed], "batch_id BIGINT, gate STRING") \
-        .write.mode("errorifexists").parquet(failures or fresh_path(spark, "retrain_gate_failures"))
-    return bt.prepare_batches(rows, vocab, seed=seed, failed=[r["batch_id"] for r in failed])
+    path = failures or fresh_path(spark, "retrain_gate_failures")
+    bt.failed_batches(rows, vocab).write.mode("errorifexists").parquet(path)
+    failed = spark.read.parquet(path)
+    log.info("batches rejected by a gate are listed in %s", path)
+    return bt.prepare_batches(rows, vocab, seed=seed, failed=failed)
 
 
 PREPARE_RETRAIN_BATCH_SQL = f"""

@@ -60,14 +60,14 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
 def merge_new_rows(df: DataFrame, existing: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Distinct rows of ``df`` the table does not hold yet (all four columns, nulls equal).
 
-    With ``bounds`` = (earliest, latest) timestamp of ``df``, only existing
+    With ``bounds`` = (earliest, latest) timestamp of ``df`` in microseconds, only existing
     rows in that range are read: no other row can be equal, and the literal
     range reaches the scan, which skips files and row groups outside it.
     """
     new = df.select(*LAKE_COLUMNS).distinct()
     if bounds is not None and bounds[0] is not None:
         ts = F.col("kafka_timestamp")
-        existing = existing.where(ts.isNull() | ts.between(F.lit(bounds[0]), F.lit(bounds[1])))
+        existing = existing.where(ts.isNull() | ts.between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
     return new.join(existing.select(*LAKE_COLUMNS), _null_safe_keys(new, existing), "left_anti")
 
 
@@ -77,7 +77,8 @@ def merge_into(spark: SparkSession, df: DataFrame, name: str) -> int:
     The new rows are materialised before the insert, because the anti-join
     reads the table the insert writes to.
     """
-    bounds = tuple(df.agg(F.min("kafka_timestamp"), F.max("kafka_timestamp")).first())
+    at = F.unix_micros("kafka_timestamp")  # local times would be ambiguous when clocks are put back
+    bounds = tuple(df.agg(F.min(at), F.max(at)).first())
     staged = _stage(spark, merge_new_rows(df, read_table(spark, name), bounds))
     n = staged.count()
     if n:

@@ -70,3 +70,11 @@ def test_late_records_blocks_do_not_change_the_result(spark):
     whole = {tuple(r) for r in topic.late_records(records).collect()}
     blocked = {tuple(r) for r in topic.late_records(records, block=97).collect()}
     assert whole == blocked and whole
+
+
+@pytest.mark.parametrize("payload", ['{"instruction":"a"} junk', '{"instruction":"a"}{"instruction":"b"}', '{"instruction":"a"},{"instruction":"b"}',
+                                     "{'instruction':'a'}", '{"instruction":NaN}', "", "[]", "null", "3", '{"instruction":"a"'])
+def test_anything_but_one_json_object_is_malformed(spark, payload):
+    row = spark.createDataFrame([("t", 0, 0, None, bytearray(payload.encode()), None)], topic.RECORD_SCHEMA)
+    got = topic.decode_records(row).first()
+    assert got.malformed and got.instruction is None and got.intent is None

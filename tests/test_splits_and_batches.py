@@ -78,3 +78,15 @@ def test_pending_batches_next_choice(spark):
     assert got == {2: (1, False), 3: (1, True), 4: (2, False), 5: (0, False)}
     none = bt.pending_batches(log.where("batch_id = 5"), rows).collect()
     assert [(r.batch_id, r.is_next) for r in none] == [(5, False)]
+
+
+@pytest.mark.parametrize("total", [2_550_019, 50_000_017, 5_000_000_029])
+def test_quotas_of_very_large_corpora_are_exact(spark, total):
+    counts = {"a": 5, "b": 7, "c": 1_000_003, "d": total - 1_000_015}
+    table = spark.createDataFrame([(k, n) for k, n in counts.items()], "intent STRING, n_c BIGINT")
+    got = {r.intent: r.quota for r in sp.quotas_from_counts(table, (), "intent", sp.ceil_fraction(1, 5)).collect()}
+    keep = total - -(-total // 5)
+    want = {k: n * keep // total for k, n in counts.items()}
+    for k in sorted(counts, key=lambda k: (-(counts[k] * keep % total), k))[:keep - sum(want.values())]:
+        want[k] += 1
+    assert got == want
