@@ -19,6 +19,52 @@ BLOCK = 1 << 17  # characters hashed at a time
 HELD = 256  # lines that a comparing task keeps
 PASSING = 1 << 16  # lines that it compares with them
 MAP_BITS = 1 << 24
+SKETCH_BITS = 1024
+
+
+def shingle_hashes(lines: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every ``shingle`` characters of the joined lines, and where each line starts and ends there."""
+    ends = np.cumsum([len(x) for x in lines])
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(codes) - shingle + 1, np.uint32)
+    for k in range(shingle):
+        hashes = hashes * np.uint32(0x01000193) ^ codes[k:k + len(hashes)]
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x2C1B3C6D)
+    hashes ^= hashes >> np.uint32(12)
+    return hashes, np.concatenate(([0], ends[:-1])), ends
+
+
+def blocks(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in runs of about ``BLOCK`` characters."""
+    at, size = 0, 0
+    for i, line in enumerate(lines):
+        size += len(line)
+        if size >= BLOCK or i == len(lines) - 1:
+            yield lines[at:i + 1]
+            at, size = i + 1, 0
+
+
+def sketches(lines: list[str], shingle: int) -> np.ndarray:
+    """A bit map per line with one bit set for each of its shingles.
+
+    Two maps never differ in more bits than the lines have shingles of their own, so a large
+    difference proves that lines are not similar, without comparing their shingles.
+    """
+    out = [np.zeros((0, SKETCH_BITS // 64), np.uint64)]
+    for part in blocks(lines):
+        hashes, starts, ends = shingle_hashes(part, shingle)
+        line = np.repeat(np.arange(len(part)), ends - starts)[:len(hashes)]
+        own = np.arange(len(hashes)) <= ends[line] - shingle
+        bits = np.zeros((len(part), SKETCH_BITS), bool)
+        bits[line[own], hashes[own] % SKETCH_BITS] = True
+        out.append(np.packbits(bits, axis=1).view(np.uint64))
+    return np.concatenate(out)
+
+
+def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """Whether lines with these sketches, of ``sizes`` shingles together, can have a similarity of ``least``."""
+    return np.bitwise_count(one ^ other).sum(axis=-1, dtype=np.int64) * (1 + least) <= sizes * (1 - least) + 1e-6
 
 
 def band_values(lines: list[str], shingle: int, bands: int, rows: int) -> np.ndarray:
@@ -30,17 +76,9 @@ def band_values(lines: list[str], shingle: int, bands: int, rows: int) -> np.nda
     draw = np.random.default_rng(1)
     odd = draw.integers(1 << 31, size=(bands, rows), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     mix = draw.integers(1 << 32, size=(bands, rows), dtype=np.uint32)
-    sizes = np.array([len(x) for x in lines])
-    ends = np.cumsum(sizes)
-    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-    hashes = np.zeros(len(codes) - shingle + 1, np.uint32)
-    for k in range(shingle):
-        hashes = hashes * np.uint32(0x01000193) ^ codes[k:k + len(hashes)]
-    hashes ^= hashes >> np.uint32(15)
-    hashes *= np.uint32(0x2C1B3C6D)
-    hashes ^= hashes >> np.uint32(12)
+    hashes, starts, ends = shingle_hashes(lines, shingle)
     # Pairs of a line's first shingle and the first one that reaches into the next line.
-    edges = np.stack([ends - sizes, ends - shingle + 1], axis=1).ravel()
+    edges = np.stack([starts, ends - shingle + 1], axis=1).ravel()
     edges = edges[edges < len(hashes)]
     out, now = np.empty((len(lines), bands), np.uint64), np.empty_like(hashes)
     for band in range(bands):
@@ -62,15 +100,10 @@ def banded(docs: DataFrame, text_column: str, shingle: int, bands: int, rows: in
             found: dict[str, None] = {}
             for text in batch.column(0):
                 found.update(dict.fromkeys(x for x in text.as_py().split("\n") if len(x) >= shingle and not x.isspace()))
-            lines, at, size = list(found), 0, 0
-            for i, line in enumerate(lines):
-                size += len(line)
-                if size >= BLOCK or i == len(lines) - 1:
-                    part = lines[at:i + 1]
-                    keys = np.array([xxhash.xxh64_intdigest(x.encode(), SEED) for x in part], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(band_values(part, shingle, bands, rows).ravel()),
-                                                      pa.array(np.repeat(keys, bands))], ["band", "line"])
-                    at, size = i + 1, 0
+            for part in blocks(list(found)):
+                keys = np.array([xxhash.xxh64_intdigest(x.encode(), SEED) for x in part], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(band_values(part, shingle, bands, rows).ravel()),
+                                                  pa.array(np.repeat(keys, bands))], ["band", "line"])
 
     texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
     return texts.mapInArrow(run, "band bigint, line bigint")
@@ -86,11 +119,13 @@ def similar(pairs: DataFrame, texts: DataFrame, shingle: int, least: float) -> D
     """The ``pairs`` (``a``, ``b``) whose sets of shingles have a Jaccard similarity of ``least`` or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = []
-            for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = shingles(one.as_py(), shingle), shingles(other.as_py(), shingle)
-                both = len(x & y) if least * max(len(x), len(y)) <= min(len(x), len(y)) else 0
-                alike.append(both >= least * (len(x) + len(y) - both))
+            ones, others = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            sizes = np.array([len(x) + len(y) - 2 * shingle + 2 for x, y in zip(ones, others, strict=True)])
+            alike = may_be_similar(sketches(ones, shingle), sketches(others, shingle), sizes, least)
+            for i in np.flatnonzero(alike):
+                x, y = shingles(ones[i], shingle), shingles(others[i], shingle)
+                both = len(x & y)
+                alike[i] = both >= least * (len(x) + len(y) - both)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     first = texts.select(F.col("line").alias("a"), F.col("words").alias("one"))
@@ -152,6 +187,7 @@ def links_between(apart: DataFrame, texts: DataFrame, shingle: int, least: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, waiting, joined = None, [], {}
+        maps, sizes = np.zeros((HELD, SKETCH_BITS // 64), np.uint64), np.zeros(HELD, np.int64)
 
         def group(root: int) -> int:
             while root in joined:
@@ -160,18 +196,22 @@ def links_between(apart: DataFrame, texts: DataFrame, shingle: int, least: float
 
         for batch in batches:
             found = []
-            for band, block, share, role, line, root, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            columns = [c.to_pylist() for c in batch.columns]
+            for band, block, share, role, line, root, words, sketch in zip(*columns, sketches(columns[-1], shingle), strict=True):
                 if place != (band, block, share):
                     place, waiting, joined = (band, block, share), [], {}
-                own = frozenset(words[i:i + shingle] for i in range(len(words) - shingle + 1))
+                size, n = len(words) - shingle + 1, len(waiting)
                 if not role:
-                    waiting.append((line, root, own))
+                    maps[n], sizes[n] = sketch, size
+                    waiting.append((line, root, words))
                     continue
-                for other, other_root, shingles_ in waiting:
-                    if (min(len(own), len(shingles_)) >= least * max(len(own), len(shingles_)) and group(root) != group(other_root)
-                            and len(own & shingles_) * (1 + least) >= least * (len(own) + len(shingles_))):
-                        joined[group(root)] = group(other_root)
-                        found.append((line, other))
+                for i in np.flatnonzero(may_be_similar(maps[:n], sketch, sizes[:n] + size, least)):
+                    other, other_root, other_words = waiting[i]
+                    if group(root) != group(other_root):
+                        x, y = shingles(words, shingle), shingles(other_words, shingle)
+                        if len(x & y) * (1 + least) >= least * (len(x) + len(y)):
+                            joined[group(root)] = group(other_root)
+                            found.append((line, other))
             columns = list(zip(*found, strict=True)) or [(), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
