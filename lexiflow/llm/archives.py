@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiflow.llm.tables import written
+
 # Fields of a record's header line in the two versions of the format.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
@@ -111,9 +113,10 @@ def mark_revisits(records: DataFrame, order_column: str, least_bytes: int = 0) -
 
     Of the records with equal payloads of ``least_bytes`` or more, that with the smallest
     ``order_column`` is kept in full, and the others refer to its record id.  Rows without a value
-    there are never referred to and stay in full.
+    there are never referred to and stay in full.  The records are stored first, so archives are
+    parsed once and the search for equal payloads reads only their digests.
     """
-    identified = records.withColumn("record_id", F.concat(F.lit("urn:uuid:"), record_uuid("archive", "position", "payload_digest")))
+    identified = written(records, "archive-records").withColumn("record_id", F.concat(F.lit("urn:uuid:"), record_uuid("archive", "position", "payload_digest")))
     payload = ["payload_digest", "payload_bytes"]
     firsts = (identified.where((F.col("payload_bytes") >= least_bytes) & F.col(order_column).isNotNull())
               .groupBy(*payload).agg(F.min(F.struct(order_column, "record_id")).alias("first"), F.count("*").alias("copies"))
@@ -175,6 +178,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all WARC files in ``path``: ``record_id``, ``record_type``, ``url``, ``http_head``,
     ``payload_bytes``, ``payload_digest`` (computed from the payload where the record holds it, else as declared)
     and ``refers_to``.  A revisit has a null ``payload_bytes``; its payload is that of the record it refers to.
+    This index, without the payloads, is stored, so that later steps need not read the archives again.
     """
     names = ["record_id", "record_type", "url", "http_head", "payload_bytes", "payload_digest", "refers_to"]
 
@@ -194,8 +198,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    return files.mapInArrow(run, "record_id string, record_type string, url string, http_head binary, payload_bytes bigint, "
-                                 "payload_digest string, refers_to string")
+    found = files.mapInArrow(run, "record_id string, record_type string, url string, http_head binary, payload_bytes bigint, "
+                                  "payload_digest string, refers_to string")
+    return written(found, "warc-index")
 
 
 def resolve_revisits(records: DataFrame, id_column: str) -> DataFrame:
