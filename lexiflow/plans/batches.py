@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import sql_strip
+from ..functions.text import sql_strip, strip
 from ..operators import batches as bt
 from ..operators.clean import require_rows
-from ..session import fresh_path
+from ..session import bounded_broadcast, fresh_path
 from ..sources.tables import load
 
 log = logging.getLogger("lexiflow")
@@ -195,3 +195,48 @@ def current_model_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CURRENT_MODEL_MANIFEST_SQL = "SELECT * FROM model_versions ORDER BY version DESC LIMIT 1"
+
+
+def build_retrain_batch(spark: SparkSession, source_dir: str, landing: str | None = None) -> DataFrame:
+    """The next retraining batch: labelled lakehouse commands whose text no model has been trained on.
+
+    Everything is written to ``landing`` (a fresh folder by default): ``rows/status=batch`` is the
+    batch, the other partitions hold the rows left out, by reason, and ``batch_log`` has the
+    pending batch unless it is empty.
+    """
+    out = landing or fresh_path(spark, "retrain_batch")
+    pairs = load(spark, source_dir, "lake_commands", ["instruction", "intent"]).select(
+        strip("instruction").alias("instruction"), strip("intent").alias("intent")).distinct()
+    labels = bounded_broadcast(_vocab(spark, source_dir).select("intent", F.lit(True).alias("labelled")))
+    blank = F.coalesce((F.col("instruction") == "") | (F.col("intent") == ""), F.lit(True))
+    known = pairs.join(labels, "intent", "left").withColumn(
+        "status", F.when(blank, "blank").when(F.col("labelled").isNull(), "unknown_label"))
+    usable = known.where("status is null")
+    texts = usable.groupBy("instruction").agg(F.min("intent").alias("first"), F.max("intent").alias("last"))
+    seen = (load(spark, source_dir, "messages", ["instruction"]).union(load(spark, source_dir, "retrain_rows", ["instruction"]))
+            .select(strip("instruction").alias("instruction")).distinct().withColumn("seen", F.lit(True)))
+    judged = texts.join(seen, "instruction", "left").withColumn(
+        "status", F.when(F.col("first") != F.col("last"), "conflicting_label").when(F.col("seen"), "known_text"))
+    counts = judged.where("status is null").groupBy("first").agg(F.count("*").alias("texts"))
+    judged = judged.join(bounded_broadcast(counts), "first", "left").select("instruction", F.coalesce(
+        "status", F.when(F.col("texts") < 2, "rare_label"), F.lit("batch")).alias("status"))
+    rows = known.where("status is not null").select("instruction", "intent", "status").union(
+        usable.drop("status").join(judged, "instruction").select("instruction", "intent", "status"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(f"{out}/rows")
+    batch = spark.read.schema("instruction STRING, intent STRING, status STRING").parquet(f"{out}/rows").where(
+        "status = 'batch'").select("instruction", "intent")
+    if not batch.isEmpty():
+        spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("batch_id"), F.lit(f"{out}/rows/status=batch").alias("path"),
+                              F.current_timestamp().alias("arrived_at"), F.lit(None).cast("timestamp").alias("processed_at")
+                              ).write.mode("errorifexists").parquet(f"{out}/batch_log")
+    return batch
+
+
+BUILD_RETRAIN_BATCH_SQL = f"""
+WITH p AS (SELECT DISTINCT {sql_strip('instruction')} AS instruction, {sql_strip('intent')} AS intent FROM lake_commands),
+u AS (SELECT * FROM p WHERE instruction <> '' AND intent IN (SELECT intent FROM label_map)),
+t AS (SELECT instruction, min(intent) AS intent FROM u GROUP BY instruction HAVING count(*) = 1),
+seen AS (SELECT {sql_strip('instruction')} AS i FROM messages UNION SELECT {sql_strip('instruction')} FROM retrain_rows),
+f AS (SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM seen WHERE i = t.instruction))
+SELECT instruction, intent FROM f WHERE intent IN (SELECT intent FROM f GROUP BY intent HAVING count(*) > 1)
+"""

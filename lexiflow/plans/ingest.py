@@ -193,3 +193,40 @@ SELECT topic, "partition", "offset", "timestamp", latest_before,
        (epoch_us(latest_before) - epoch_us("timestamp")) / 1000000.0 AS behind_seconds
 FROM r WHERE "timestamp" < latest_before
 """
+
+
+def topic_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest offset and time per topic partition, and how far the lakehouse table trails the labelled topic.
+
+    Equal records are counted before they are looked up in the table, so a much repeated record is one row there.
+    """
+    records = topic_records(spark, source_dir)
+    stored = load(spark, source_dir, "lake_commands", list(lake.LAKE_COLUMNS))
+    newest = records.groupBy("topic", "partition").agg(F.max("offset").alias("newest_offset"), F.max("timestamp").alias("newest_timestamp"))
+    decoded = (topic.decode_records(records.where(F.col("topic") == topic.BATCH_TOPIC))
+               .groupBy("partition", *lake.LAKE_COLUMNS).agg(F.count("*").alias("n")))
+    held = stored.distinct()
+    same = [decoded[c].eqNullSafe(held[c]) for c in lake.LAKE_COLUMNS]
+    missing = (decoded.join(held, same, "left_anti").groupBy("partition").agg(F.sum("n").alias("missing"))
+               .withColumn("topic", F.lit(topic.BATCH_TOPIC)))
+    latest = stored.agg(F.max(F.unix_micros("kafka_timestamp"))).scalar()
+    taken = F.col("topic") == topic.BATCH_TOPIC
+    behind = (F.unix_micros("newest_timestamp") - latest) / 1e6
+    return newest.join(missing, ["topic", "partition"], "left").select(
+        "topic", "partition", "newest_offset", "newest_timestamp",
+        F.when(taken & behind.isNotNull(), F.greatest(behind, F.lit(0.0))).alias("lag_seconds"),
+        F.when(taken, F.coalesce("missing", F.lit(0))).cast("long").alias("missing_records"))
+
+
+TOPIC_LAG_SQL = f"""
+WITH {DECODED_TOPIC_CTE},
+n AS (SELECT topic, "partition", max("offset") AS newest_offset, max("timestamp") AS newest_timestamp FROM topic_log GROUP BY ALL),
+m AS (SELECT topic, "partition", count(*) AS missing FROM decoded d WHERE topic = 'commands-batch' AND NOT EXISTS (
+        SELECT 1 FROM lake_commands l WHERE l.command_key IS NOT DISTINCT FROM d.command_key
+        AND l.instruction IS NOT DISTINCT FROM d.instruction AND l.intent IS NOT DISTINCT FROM d.intent
+        AND l.kafka_timestamp IS NOT DISTINCT FROM d.kafka_timestamp) GROUP BY ALL)
+SELECT n.*, CASE WHEN topic = 'commands-batch' THEN greatest(0.0, (epoch_us(newest_timestamp)
+            - (SELECT max(epoch_us(kafka_timestamp)) FROM lake_commands)) / 1000000.0) END AS lag_seconds,
+       CASE WHEN topic = 'commands-batch' THEN CAST(coalesce(missing, 0) AS BIGINT) END AS missing_records
+FROM n LEFT JOIN m USING (topic, "partition")
+"""
