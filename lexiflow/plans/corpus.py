@@ -38,9 +38,10 @@ SELECT row_id, {sql_strip('instruction')} AS instruction, {sql_strip('intent')}
 """
 
 
-def invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null or blank texts and labels; a job running the gate fails on any row."""
-    return clean.invalid_rows(messages(spark, source_dir))
+def invalid_rows(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Null or blank texts and labels; with ``strict`` any such row fails the job."""
+    found = clean.invalid_rows(messages(spark, source_dir))
+    return enforce(found, "invalid_rows") if strict else found
 
 
 INVALID_ROWS_SQL = f"""
@@ -71,10 +72,10 @@ valid AS (SELECT * FROM stripped WHERE instruction IS NOT NULL AND intent IS NOT
 """
 
 
-def label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stripped texts carrying two or more distinct stripped labels."""
-    m = clean.valid_pairs(clean.strip_text(messages(spark, source_dir)))
-    return clean.label_conflicts(m)
+def label_conflicts(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Stripped texts carrying two or more distinct stripped labels; with ``strict`` any such text fails the job."""
+    found = clean.label_conflicts(clean.valid_pairs(clean.strip_text(messages(spark, source_dir))))
+    return enforce(found, "label_conflicts") if strict else found
 
 
 LABEL_CONFLICTS_SQL = f"""
@@ -108,11 +109,17 @@ SELECT row_id, {sql_fill('instruction')} AS instruction FROM messages WHERE inst
 """
 
 
-def placeholder_audit(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Templated texts, their filled form, and whether a placeholder is left unresolved."""
+def placeholder_audit(spark: SparkSession, source_dir: str, seed: int = 42, strict: bool = False) -> DataFrame:
+    """Templated texts, their filled form, and whether a placeholder is left unresolved.
+
+    With ``strict`` the filled texts are reported (see :func:`audit_report`) and an unresolved one fails the job.
+    """
     m = messages(spark, source_dir).where(F.col("instruction").isNotNull() & has_placeholder("instruction"))
     filled = m.select("row_id", F.col("instruction").alias("original"), fill("instruction", seed).alias("filled"))
-    return filled.withColumn("unresolved", has_placeholder("filled"))
+    audit = filled.withColumn("unresolved", has_placeholder("filled"))
+    if strict:
+        audit_report(audit)
+    return audit
 
 
 PLACEHOLDER_AUDIT_SQL = f"""

@@ -21,7 +21,12 @@ def write_splits(df: DataFrame, path: str) -> DataFrame:
     readers move to the new one.
     """
     df.write.mode("errorifexists").partitionBy("split").parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    return read_splits(df.sparkSession, path)
+
+
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Splits that :func:`write_splits` has written to ``path``."""
+    back = spark.read.parquet(path)
     expected = {"row_id", "instruction", "intent", "split"}
     if not expected <= set(back.columns):
         raise ValueError(f"split files at {path} lack columns {expected - set(back.columns)}")
@@ -55,36 +60,46 @@ def split_prepared(prepared: DataFrame, output: str, seed: int = 42, strict_cove
     return back
 
 
-def split_corpus(spark: SparkSession, source_dir: str, seed: int = 42, strict_coverage: bool = False) -> DataFrame:
-    """Prepare the corpus and cut reproducible stratified train/validation/test splits."""
+def split_corpus(spark: SparkSession, source_dir: str, seed: int = 42, strict_coverage: bool = False,
+                 output: str | None = None) -> DataFrame:
+    """Prepare the corpus and cut reproducible stratified train/validation/test splits.
+
+    They are written to the new folder ``output``, by default one under the session's shared root.
+    The reports below take that folder as ``splits``; without it they split the corpus anew.
+    """
     out = fresh_path(spark, "splits")
     prepared = prepare_corpus(spark, source_dir, seed, output=f"{out}/prepared")
-    return split_prepared(prepared, f"{out}/splits", seed, strict_coverage)
+    return split_prepared(prepared, output or f"{out}/splits", seed, strict_coverage)
+
+
+def existing_or_new(spark: SparkSession, source_dir: str, splits: str | None) -> DataFrame:
+    return read_splits(spark, splits) if splits else split_corpus(spark, source_dir)
 
 
-def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, source_dir: str, splits: str | None = None) -> DataFrame:
     """Rows and distinct intents per split."""
-    return sp.split_summary(split_corpus(spark, source_dir))
+    return sp.split_summary(existing_or_new(spark, source_dir, splits))
 
 
-def split_counts_by_intent(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_counts_by_intent(spark: SparkSession, source_dir: str, splits: str | None = None) -> DataFrame:
     """Examples of each intent in each split."""
-    return sp.split_counts_by_intent(split_corpus(spark, source_dir))
+    return sp.split_counts_by_intent(existing_or_new(spark, source_dir, splits))
 
 
-def split_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_leakage(spark: SparkSession, source_dir: str, splits: str | None = None) -> DataFrame:
     """Texts present in more than one split (empty for a correct split)."""
-    return sp.split_leakage(split_corpus(spark, source_dir))
+    return sp.split_leakage(existing_or_new(spark, source_dir, splits))
 
 
-def label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_coverage(spark: SparkSession, source_dir: str, splits: str | None = None) -> DataFrame:
     """Training labels missing from a split, or split labels outside the training set."""
-    return sp.label_coverage(split_corpus(spark, source_dir))
+    return sp.label_coverage(existing_or_new(spark, source_dir, splits))
 
 
-def label_vocabulary(spark: SparkSession, source_dir: str, expected: int | None = None) -> DataFrame:
+def label_vocabulary(spark: SparkSession, source_dir: str, expected: int | None = None,
+                     splits: str | None = None) -> DataFrame:
     """Sorted training intents numbered from zero."""
-    return sp.label_vocabulary(split_corpus(spark, source_dir), expected=expected)
+    return sp.label_vocabulary(existing_or_new(spark, source_dir, splits), expected=expected)
 
 
 def _stage_sql(source: str, stage: str, held: str) -> str:

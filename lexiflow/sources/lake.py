@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_path, work_path
+from ..session import exists, fresh_path, work_path
 
 LAKE_COLUMNS = ("command_key", "instruction", "intent", "kafka_timestamp")
 LAKE_DDL = "command_key STRING, instruction STRING, intent STRING, kafka_timestamp TIMESTAMP"
@@ -49,6 +49,45 @@ def append_table(df: DataFrame, name: str) -> None:
     df.select(*LAKE_COLUMNS).write.insertInto(name)
 
 
+def append_once(df: DataFrame, name: str, commits: str, epoch: int) -> None:
+    """Append the stream batch ``epoch`` unless the table holds it already.
+
+    Two entries in the folder ``commits`` frame the append: the first notes how many rows the
+    table had in the batch's time range, the second that the append is done.  If a crash leaves only
+    the first, that number tells whether the rows arrived.  A number that fits neither
+    case means that another job wrote to the same time range meanwhile, which raises an error.
+    """
+    spark = df.sparkSession
+    entry = "epoch BIGINT, rows_before BIGINT"
+    notes = [r.rows_before for r in spark.read.schema(entry).parquet(commits).where(F.col("epoch") == epoch).collect()] \
+        if exists(spark, commits) else []
+    if None in notes:
+        return
+
+    def note(rows_before: int | None) -> None:
+        spark.createDataFrame([(epoch, rows_before)], entry).write.mode("append").parquet(commits)
+
+    at = F.unix_micros("kafka_timestamp")
+    first, last, size = df.agg(F.min(at), F.max(at), F.count("*")).first()
+    held = _in_range(read_table(spark, name), (first, last)).count()
+    if not notes:
+        note(held)
+    elif held not in (notes[0], notes[0] + size):
+        raise RuntimeError(f"{name} had {notes[0]} rows in the range of batch {epoch} ({size} rows) and now has {held}; "
+                           "another job has written to it")
+    if not notes or held == notes[0]:
+        append_table(df, name)
+    note(None)
+
+
+def _in_range(existing: DataFrame, bounds: tuple) -> DataFrame:
+    """Rows without a timestamp or with one between ``bounds`` (microseconds); all rows if these are null."""
+    if bounds[0] is None:
+        return existing
+    ts = F.col("kafka_timestamp")
+    return existing.where(ts.isNull() | ts.between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame):
     cond = None
     for c in LAKE_COLUMNS:
@@ -65,9 +104,8 @@ def merge_new_rows(df: DataFrame, existing: DataFrame, bounds: tuple | None = No
     range reaches the scan, which skips files and row groups outside it.
     """
     new = df.select(*LAKE_COLUMNS).distinct()
-    if bounds is not None and bounds[0] is not None:
-        ts = F.col("kafka_timestamp")
-        existing = existing.where(ts.isNull() | ts.between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+    if bounds is not None:
+        existing = _in_range(existing, bounds)
     return new.join(existing.select(*LAKE_COLUMNS), _null_safe_keys(new, existing), "left_anti")
 
 
