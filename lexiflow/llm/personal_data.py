@@ -124,36 +124,38 @@ def locate_terms(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text", "terms").mapInArrow(run, f"key string, revealing {SPANS}")
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_texts: int = 3,
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", prior: float = 0.5,
                        generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """Personal data in every text: the id, ``key`` (a digest of the text), ``spans`` and ``revealing``.
 
     ``spans`` are the e-mail and IP addresses, card and phone numbers that patterns find.  Each such
-    value is a protected entity, and ``revealing`` are the other words that give it away.  How
-    much a term reveals is measured over the whole corpus: its pointwise mutual information with
-    the entity, as a share of the entity's own information, -log2 of its share of all documents.
-    Terms that occur with the entity in ``least_texts`` different texts or more are marked
-    ``general`` from a share of ``generalise_at`` on and ``remove`` from ``remove_at`` on.
+    value is a protected entity, however rare, and ``revealing`` are the other words that give it
+    away.  How much a term reveals is measured over the whole corpus: its pointwise mutual
+    information with the entity, as a share of the entity's own information, -log2 of its share of
+    all documents.  The entity's share among the documents with the term is smoothed by ``prior``
+    further documents that hold it as often as any other, so a term seen once reveals less than
+    one that stands beside the entity again and again.  Terms are marked ``general`` from a share
+    of ``generalise_at`` on and ``remove`` from ``remove_at`` on.
 
     Spans have a kind, a start and an exclusive end in characters.  A null text counts as empty and
-    has none.  Repeated rows get equal spans; they weigh in the shares, not in ``least_texts``.
+    has none.  Repeated rows get equal spans and weigh in the shares.
     """
     rows = keyed(docs, id_column, text_column)
     found = written(find_patterns(rows), "pattern-spans")
     mentions = (found.where(F.size("entities") > 0).groupBy("key", "entities").agg(F.count("*").alias("copies"))
                 .select("key", "copies", F.explode("entities").alias("entity")))
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("entity_texts")).where(
-        F.col("entity_texts") >= least_texts)
-    recurring = written(mentions.join(entities, "entity").select("key", "copies", "entity", "entity_docs"), "entity-mentions")
-    texts = written(rows.join(recurring.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "entity-texts")
-    together = (distinct_terms(texts).join(recurring, "key").groupBy("entity", "entity_docs", "term")
-                .agg(F.sum("copies").alias("both"), F.count("*").alias("both_texts")).where(F.col("both_texts") >= least_texts))
-    total = found.agg(F.count("*")).scalar()
-    own = F.log2(total / F.col("entity_docs"))
-    share = F.when(own > 0, (own + F.log2(F.col("both") / F.col("texts"))) / own).otherwise(0)
+    # Entities of the same texts share all their figures, so a list of addresses is measured once, not once for each.
+    places = F.struct(F.count("*"), F.bit_xor(F.xxhash64("key")), F.bit_xor(F.xxhash64("key", F.lit(1))))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), places.cast("string").alias("places"))
+    mentioned = written(mentions.join(entities, "entity").select("key", "copies", "places", "entity_docs").distinct(), "entity-mentions")
+    texts = written(rows.join(mentioned.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "entity-texts")
+    together = distinct_terms(texts).join(mentioned, "key").groupBy("places", "entity_docs", "term").agg(F.sum("copies").alias("both"))
+    usual = F.col("entity_docs") / found.agg(F.count("*")).scalar()
+    among = (F.col("both") + prior * usual) / (F.col("texts") + prior)
+    share = F.when(usual < 1, 1 - F.log2(among) / F.log2(usual)).otherwise(0)
     telling = (together.join(term_counts(rows), "term").withColumn("share", share).where(F.col("share") >= generalise_at)
-               .select("entity", "term", F.when(F.col("share") >= remove_at, "remove").otherwise("general").alias("kind")))
-    terms = (distinct_terms(texts).join(recurring.select("key", "entity"), "key").join(telling, ["entity", "term"])
+               .select("places", "term", F.when(F.col("share") >= remove_at, "remove").otherwise("general").alias("kind")))
+    terms = (distinct_terms(texts).join(mentioned.select("key", "places"), "key").join(telling, ["places", "term"])
              .groupBy("key", "term").agg(F.max("kind").alias("kind"))
              .groupBy("key").agg(F.collect_list(F.struct("term", "kind")).alias("terms")))
     located = locate_terms(texts.join(terms, "key"))

@@ -131,3 +131,10 @@ def test_terms_that_reveal_an_entity(make_docs):
     clean = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
     assert clean[0] == "mail [email] about  case 0 today" and clean[12] == rows[6][1]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_terms_that_reveal_an_entity_seen_once(make_docs):
+    # Made-up people and addresses; the two of document 0 stand nowhere else.
+    rows = [(0, "mail jo@example.org or al@example.org about quillfeather today")] + [(i, "mail the office about it or call today") for i in range(1, 200)]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(make_docs(rows)).collect()}
+    assert {rows[0][1][s["start"]:s["end"]] for s in got[0].revealing} == {"quillfeather"} and not got[1].revealing
