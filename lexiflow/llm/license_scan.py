@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+Template = tuple[str, str, Sequence[str]]
 UNKNOWN = np.uint64((1 << 64) - 1)
 
 
@@ -22,17 +23,20 @@ class TemplateIndex:
     shares a fingerprint with it.
     """
 
-    def __init__(self, templates: Sequence[tuple[str, str]], gram: int = 3, window: int = 2):
+    def __init__(self, templates: Sequence[Template], gram: int = 3, window: int = 2):
         self.gram, self.window = gram, window
         self.numbers: dict[bytes, int] = {}
-        self.names = [name for name, _ in templates]
-        self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.encode().lower())], np.int64)
-                      for _, text in templates]
+        self.names = [name for name, _, _ in templates]
+        self.words = [self.numbered(text) for _, text, _ in templates]
+        self.exact = [[self.numbered(phrase) for phrase in exact] for _, _, exact in templates]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for i, words in enumerate(self.words):
             for at, value in self.winnowed(words):
                 self.places.setdefault(value, []).append((i, at))
 
+    def numbered(self, text: str) -> np.ndarray:
+        return np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.encode().lower())], np.int64)
+
     def winnowed(self, words: np.ndarray) -> list[tuple[int, int]]:
         """``(place, fingerprint)`` of the smallest gram hash in every window; grams with unknown words are none."""
         n = len(words) - self.gram + 1
@@ -82,6 +86,11 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> lis
     return pairs[::-1]
 
 
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of the phrase stand in a row."""
+    return len(words) >= len(phrase) and bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
 def find_notices(raw: bytes, index: TemplateIndex, min_coverage: float, band: int) -> list[tuple[str, float, int, int]]:
     """``(licence, coverage, start, end)`` of the notices in a UTF-8 text, with character positions.
 
@@ -102,7 +111,7 @@ def find_notices(raw: bytes, index: TemplateIndex, min_coverage: float, band: in
             last = shift
             pairs = align(index.words[template], words, shift, band)
             coverage = len(pairs) / len(index.words[template])
-            if coverage >= min_coverage:
+            if coverage >= min_coverage and all(holds(words[pairs[0][1]:pairs[-1][1] + 1], x) for x in index.exact[template]):
                 missed = len(index.words[template]) + pairs[-1][1] - pairs[0][1] + 1 - 2 * len(pairs)  # on either side
                 found.append((missed - len(pairs), -coverage, pairs[0][1], pairs[-1][1], index.names[template]))
     if not found:
@@ -117,14 +126,15 @@ def find_notices(raw: bytes, index: TemplateIndex, min_coverage: float, band: in
     return sorted(out, key=lambda x: x[2])
 
 
-def scan(docs: DataFrame, templates: Sequence[tuple[str, str]], min_coverage: float = 0.8, band: int = 8,
+def scan(docs: DataFrame, templates: Sequence[Template], min_coverage: float = 0.8, band: int = 8,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every licence notice in every text: the id, ``license``, ``coverage``, ``start`` and ``end``.
 
     A notice is reported if ``min_coverage`` of a template's words stand in the text in their
-    order, with up to ``band`` words put in or left out.  ``start`` and ``end`` are character
+    order, with up to ``band`` words put in or left out, and the phrases that tell its licence from
+    others stand there word for word.  ``start`` and ``end`` are character
     positions, the end exclusive.  Texts without a notice, null and empty ones included, give no
-    row; repeated rows give their notices each.  ``templates`` holds ``(licence, text)`` pairs and
+    row; repeated rows give their notices each.  ``templates`` holds ``(licence, text, phrases)`` and
     is sent to every task, so it should be a list of notices, not a corpus.
     """
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))

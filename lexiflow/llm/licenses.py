@@ -1,5 +1,7 @@
 """Wording by which files declare common public licences."""
 
+import re
+
 # Licence identifier -> the names by which short notices call it.
 NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0"],
@@ -43,7 +45,20 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
 }
 
 
-def templates() -> list[tuple[str, str]]:
-    """``(licence, text)`` of every short and long notice."""
-    short = [(licence, f"{opening} {name}.") for licence, names in NAMES.items() for name in names for opening in OPENINGS]
-    return short + list(NOTICES.items())
+# The phrases of a longer notice that other licences word differently.
+PHRASES = {
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "GPL-3.0": ["GNU General Public License", "version 3"],
+    "ISC": ["provided that the above copyright notice and this permission notice appear in all copies"],
+    "MIT": ["copyright notice and this permission notice shall be included in all copies"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0"],
+}
+
+
+def templates() -> list[tuple[str, str, list[str]]]:
+    """``(licence, text, phrases)`` of every short and long notice; the phrases tell the licence from others."""
+    names = [(licence, name) for licence, all_ in NAMES.items() for name in all_]
+    names += [(licence, re.sub(",? [Vv]ersion", "", name)) for licence, name in names if "ersion" in name]
+    short = [(licence, f"{opening} {name}.", [re.sub("^(the|a) | International License$", "", name)])
+             for licence, name in names for opening in OPENINGS]
+    return short + [(licence, text, PHRASES[licence]) for licence, text in NOTICES.items()]

@@ -99,6 +99,17 @@ def test_licence_notices(make_docs):
     assert got[2].license == "MIT" and 0.8 <= got[2].coverage < 1 and got[2].start == 100
 
 
+def test_licences_without_a_template_get_no_other_name(make_docs):
+    gpl = licenses.NOTICES["GPL-3.0"]
+    texts = ["This work is licensed under the Zlib License.", "Licensed under CC BY-NC-ND 4.0.", "Licensed under CC BY-SA 3.0.",
+             "Released under the MIT No Attribution License.", "Licensed under the GNU Affero General Public License, version 3.",
+             gpl.replace("GNU", "GNU Affero"), gpl.replace("version 3", "version 1"), gpl.replace("GNU", "GNU Lesser").replace("version 3", "version 2.1")]
+    assert license_scan.scan(make_docs(list(enumerate(texts))), licenses.templates()).collect() == []
+    known = [(1, "Licensed under the Apache License 2.0."), (2, "Licensed under a Creative Commons Attribution 4.0 License."), (3, gpl)]
+    got = license_scan.scan(make_docs(known), licenses.templates()).collect()
+    assert {r.doc_id: r.license for r in got} == {1: "Apache-2.0", 2: "CC-BY-4.0", 3: "GPL-3.0"}
+
+
 def test_languages_on_held_out_rows(make_docs):
     draw = random.Random(4)
     parts = {"aa": ["the", "ing", "ow", "sh"], "bb": ["que", "eau", "é", "ment"]}
