@@ -126,7 +126,7 @@ def find_notices(raw: bytes, index: TemplateIndex, min_coverage: float, band: in
     return sorted(out, key=lambda x: x[2])
 
 
-def scan(docs: DataFrame, templates: Sequence[Template], min_coverage: float = 0.8, band: int = 8,
+def scan(docs: DataFrame, templates: Sequence[Template] | DataFrame, min_coverage: float = 0.8, band: int = 8,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every licence notice in every text: the id, ``license``, ``coverage``, ``start`` and ``end``.
 
@@ -134,9 +134,11 @@ def scan(docs: DataFrame, templates: Sequence[Template], min_coverage: float = 0
     order, with up to ``band`` words put in or left out, and the phrases that tell its licence from
     others stand there word for word.  ``start`` and ``end`` are character
     positions, the end exclusive.  Texts without a notice, null and empty ones included, give no
-    row; repeated rows give their notices each.  ``templates`` holds ``(licence, text, phrases)`` and
-    is sent to every task, so it should be a list of notices, not a corpus.
+    row; repeated rows give their notices each.  ``templates`` holds ``(licence, text, phrases)``,
+    or is a table with the columns ``license``, ``text`` and ``phrases``, an array or null.  It is sent to every task, so it should be a list of notices, not a corpus.
     """
+    if isinstance(templates, DataFrame):
+        templates = [(r.license, r.text, r.phrases or []) for r in templates.select("license", "text", "phrases").collect()]
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

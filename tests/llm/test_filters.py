@@ -110,6 +110,20 @@ def test_licences_without_a_template_get_no_other_name(make_docs):
     assert {r.doc_id: r.license for r in got} == {1: "Apache-2.0", 2: "CC-BY-4.0", 3: "GPL-3.0"}
 
 
+def test_whole_notices_are_found(spark, make_docs):
+    wanted = [*licenses.NOTICES.items(), *licenses.TITLES.items()]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-3.0", "ISC", "MIT"} <= set(licenses.NOTICES)
+    got = license_scan.scan(make_docs([(i, text) for i, (_, text) in enumerate(wanted)]), licenses.templates()).collect()
+    assert sorted((r.doc_id, r.license, r.coverage, r.start) for r in got) == [(i, name, 1.0, 0) for i, (name, _) in enumerate(wanted)]
+    assert all(r.end >= len(wanted[r.doc_id][1].rstrip('./>"')) for r in got)
+
+
+def test_templates_from_a_table(spark, make_docs):
+    table = spark.createDataFrame([("Zlib", "licensed under the Zlib License", None)], "license STRING, text STRING, phrases ARRAY<STRING>")
+    got = license_scan.scan(make_docs([(1, "This work is licensed under the Zlib License.")]), table).collect()
+    assert [(r.license, r.start, r.end) for r in got] == [("Zlib", 13, 44)]
+
+
 def test_languages_on_held_out_rows(make_docs):
     draw = random.Random(4)
     parts = {"aa": ["the", "ing", "ow", "sh"], "bb": ["que", "eau", "é", "ment"]}
