@@ -18,7 +18,6 @@ ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
     2: ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
-HEADER_LIMIT = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PARSED = ("archive string, position bigint, url string, ip string, date string, content_type string, "
           "http_head binary, payload binary, payload_bytes bigint, payload_digest string")
@@ -58,7 +57,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """
     fields, at = None, 0
     while at < len(content):
-        end = content.find(b"\n", at, at + HEADER_LIMIT)
+        end = content.find(b"\n", at)
         line = content[at:end if end >= 0 else len(content)].rstrip(b"\r")
         if not line:
             at = end + 1 if end >= 0 else len(content)

@@ -72,6 +72,12 @@ def test_archives_survive_conversion(spark, tmp_path, version):
         assert got[i].url == f"http://a.org/a b/{i}"
 
 
+def test_long_urls_are_read_whole():
+    url = "http://a.org/" + "x" * 100_000
+    (_, head, block), = archives.arc_records(arc(1, [b"one"]).replace(b"http://a.org/a b/0", url.encode()))
+    assert head["url"] == url and block.endswith(b"one")
+
+
 def test_damaged_archives_are_reported():
     with pytest.raises(ValueError, match="no ARC record at byte"):
         list(archives.arc_records(arc(1, [b"one"])[:-3]))
