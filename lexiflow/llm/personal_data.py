@@ -135,7 +135,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     all documents.  The entity's share among the documents with the term is smoothed by ``prior``
     further documents that hold it as often as any other, so a term seen once reveals less than
     one that stands beside the entity again and again.  Terms are marked ``general`` from a share
-    of ``generalise_at`` on and ``remove`` from ``remove_at`` on.
+    of ``generalise_at`` on and ``remove`` from ``remove_at`` on.  They are marked only in texts that hold
+    the entity; other texts are left as they are.
 
     Spans have a kind, a start and an exclusive end in characters.  A null text counts as empty and
     has none.  Repeated rows get equal spans and weigh in the shares.
