@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm import (
-    decontaminate, language, license_scan, licenses, line_dedup, line_quality, near_duplicates, packing, personal_data, url_filter,
+    clusters, context_trees, decontaminate, language, license_scan, licenses, line_dedup, line_quality, near_duplicates, packing, personal_data, url_filter,
 )
 
 
@@ -92,3 +92,17 @@ def personal_spans(spark: SparkSession, source: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines that a similar line elsewhere makes redundant."""
     return line_dedup.drop_repeated_lines(table(spark, source, "documents").select("doc_id", "text"))
+
+
+def text_probabilities(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is under a model of the corpus; a seventh is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    found = context_trees.score(table(spark, source, "documents"), ~held_out)
+    return found.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
+
+
+def vector_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """The cluster of every embedding, with how tight it is."""
+    found = clusters.cluster(table(spark, source, "embeddings"))
+    return found.withColumn("centroid", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).withColumnRenamed(
+        "centroid", "centroid_sha256")
