@@ -21,58 +21,70 @@ from lexiflow.llm.tables import written
 BLOCK_KEYS = 1 << 22
 
 # Takes a batch of rows; returns the columns to carry along, the keys of every row, and what each row counts.
-Split = Callable[[pa.RecordBatch], tuple[list[pa.Array], pa.ListArray, np.ndarray]]
+Split = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values, pa.int32()))
+def _packed(rows: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
 
 
-def blocks_of_keys(rows: DataFrame, split: Split, carried: str, key: str, limit: int = BLOCK_KEYS) -> DataFrame:
+def _unpacked(value: pa.Scalar) -> pa.RecordBatch:
+    with pa.ipc.open_stream(value.as_buffer()) as stream:
+        return stream.read_next_batch()
+
+
+def _block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]) -> tuple[pa.Array, np.ndarray, bytes]:
+    """The distinct keys of some rows, their weights, and the rows with the places of their keys."""
+    rows = pa.Table.from_batches([b[0] for b in batches]).combine_chunks().to_batches()[0]
+    keys = pa.concat_arrays([b[1].flatten() for b in batches]).dictionary_encode()
+    lengths = np.concatenate([b[1].value_lengths().to_numpy() for b in batches])
+    slots = keys.indices.to_numpy()
+    weights = np.zeros(len(keys.dictionary), np.int64)
+    np.add.at(weights, slots, np.repeat(np.concatenate([b[2] for b in batches]), lengths))
+    found, repeats = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | slots, return_counts=True)
+    sizes = np.bincount(found >> 32, minlength=len(lengths))
+    # Differences between neighbours are small numbers, which compress well.
+    steps = np.diff(found & 0xFFFFFFFF, prepend=0)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    for name, values in (("steps", steps), ("repeats", repeats)):
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())))
+    return keys.dictionary, weights, _packed(rows)
+
+
+def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_KEYS) -> DataFrame:
     """Store ``rows`` in blocks of about ``limit`` keys (a row is never divided).
 
-    The table holds two kinds of rows.  Those with a ``key`` list the distinct keys of a block:
-    ``block``, ``slot`` (the key's place in the list), ``key`` and ``weight``, the summed
-    counts of its occurrences.  The others stand for the rows themselves: ``block``, the
-    columns ``carried``, ``slots`` (their distinct keys) and ``repeats`` (how often each occurs).
+    For every distinct key of a block there is a row with ``block``, ``slot`` (the key's place),
+    ``key`` and ``weight``, the summed counts of its occurrences.  One more row for each block
+    has ``rows``: what ``split`` carries along, with the places of the keys.
     """
-    names = [c.split()[0] for c in carried.split(",")]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, size = TaskContext.get().partitionId() << 24, [], 0
-        kinds: list[pa.DataType] = []
 
         def closed() -> Iterator[pa.RecordBatch]:
-            columns = [pa.concat_arrays(c) for c in zip(*[h[0] for h in held], strict=True)]
-            encoded = pa.concat_arrays([h[1].flatten() for h in held]).dictionary_encode()
-            lengths = np.concatenate([np.diff(h[1].offsets.to_numpy()) for h in held])
-            counts = np.repeat(np.concatenate([h[2] for h in held]), lengths)
-            slots, n, rows_ = encoded.indices.to_numpy(), len(encoded.dictionary), len(lengths)
-            weights = np.zeros(n, np.int64)
-            np.add.at(weights, slots, counts)
-            places, repeats = np.unique(np.repeat(np.arange(rows_) << 32, lengths) | slots, return_counts=True)
-            sizes = np.bincount(places >> 32, minlength=rows_)
-            yield pa.RecordBatch.from_arrays([
-                pa.repeat(pa.scalar(block, pa.int64()), n), encoded.dictionary, pa.array(np.arange(n), pa.int32()), pa.array(weights),
-                *[pa.nulls(n, k) for k in kinds], *[pa.nulls(n, pa.list_(pa.int32()))] * 2], layout)
-            yield pa.RecordBatch.from_arrays([
-                pa.repeat(pa.scalar(block, pa.int64()), rows_), pa.nulls(rows_, encoded.dictionary.type), pa.nulls(rows_, pa.int32()),
-                pa.nulls(rows_, pa.int64()), *columns, _lists(places & 0xFFFFFFFF, sizes), _lists(repeats, sizes)], layout)
+            keys, weights, packed = _block(held)
+            n = len(keys)
+            yield pa.RecordBatch.from_arrays([pa.repeat(block, n).cast(pa.int64()), keys, pa.array(np.arange(n), pa.int32()),
+                                              pa.array(weights), pa.nulls(n, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, keys.type), pa.nulls(1, pa.int32()),
+                                              pa.nulls(1, pa.int64()), pa.array([packed])], names)
 
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(split(batch))
-            kinds, size = [c.type for c in held[-1][0]], size + len(held[-1][1].flatten())
+            if batch.num_rows:
+                held.append(split(batch))
+                size += len(held[-1][1].flatten())
             if size >= limit:
                 yield from closed()
                 block, held, size = block + 1, [], 0
         if held:
             yield from closed()
 
-    layout = ["block", "key", "slot", "weight", *names, "slots", "repeats"]
-    schema = f"block bigint, key {key}, slot int, weight bigint, {carried}, slots array<int>, repeats array<int>"
-    return written(rows.mapInArrow(run, schema), "blocks-of-keys")
+    names = ["block", "key", "slot", "weight", "rows"]
+    return written(rows.mapInArrow(run, f"block bigint, key {key}, slot int, weight bigint, rows binary"), "blocks-of-keys")
 
 
 def key_weights(blocks: DataFrame) -> DataFrame:
@@ -80,41 +92,32 @@ def key_weights(blocks: DataFrame) -> DataFrame:
     return blocks.where("key is not null").groupBy("key").agg(F.sum("weight").alias("weight"))
 
 
-def sums(blocks: DataFrame, values: DataFrame, carried: list[str]) -> DataFrame:
-    """The rows of ``blocks`` with every column of ``values`` but ``key`` summed over their keys, repeats included.
+def key_sums(blocks: DataFrame, values: DataFrame, carried: str) -> DataFrame:
+    """Every row with the columns of ``values`` summed over its keys, repeats included.
 
-    ``values`` must have one row for every key.
+    ``carried`` declares the columns that the rows carry; ``values`` has one row for every ``key``.
     """
     columns = [c for c in values.columns if c != "key"]
-    found = blocks.where("key is not null").select("block", "slot", "key").join(values, "key").drop("key")
-    return block_sums(blocks, found, carried, columns)
-
-
-def block_sums(blocks: DataFrame, found: DataFrame, carried: list[str], columns: list[str]) -> DataFrame:
-    """As :func:`sums`, with the values already joined to ``block`` and ``slot``; a block is as large as its task made it."""
-    kept = [*carried, "slots", "repeats"]
+    listed = blocks.where("key is not null").select("block", "slot", "key").join(values, "key")
+    lists = listed.select(F.col("block").alias("listed"), "slot", *columns)
 
     def add(rows: pa.Table, table: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        slots, repeats = (rows[c].combine_chunks() for c in ("slots", "repeats"))
-        at, repeats = slots.flatten().to_numpy(), repeats.flatten().to_numpy()
-        sizes = slots.value_lengths().to_numpy()
+        rows = _unpacked(rows["rows"][0])
+        place = table["slot"].to_numpy()
+        sizes = rows["steps"].value_lengths().to_numpy()
         filled = np.flatnonzero(sizes)
         starts = (np.cumsum(sizes) - sizes)[filled]
-        place = table["slot"].to_numpy()
-        out = [rows[c] for c in carried]
+        slots, repeats = np.cumsum(rows["steps"].flatten().to_numpy(), dtype=np.int64), rows["repeats"].flatten().to_numpy()
+        out = rows.drop_columns(["steps", "repeats"])
         for c in columns:
             given = table[c].to_numpy()
-            by_slot = np.zeros(int(place.max(initial=-1)) + 1, given.dtype)
+            by_slot, total = np.zeros(len(place), given.dtype), np.zeros(len(sizes), given.dtype)
             by_slot[place] = given
-            total = np.zeros(len(sizes), given.dtype)
             if len(filled):
-                total[filled] = np.add.reduceat(by_slot[at] * repeats, starts)
-            out.append(pa.array(total))
-        return pa.table(out, names=[*carried, *columns])
-
-    kinds = {f.name: f.dataType.simpleString() for f in [*blocks.schema, *found.schema]}
-    schema = ", ".join(f"`{c}` {kinds[c]}" for c in [*carried, *columns])
-    rows = blocks.where("slots is not null").select("block", *kept)
-    lists = found.select(F.col("block").alias("listed"), "slot", *columns)
-    return rows.groupBy("block").cogroup(lists.groupBy("listed")).applyInArrow(add, schema)
+                total[filled] = np.add.reduceat(by_slot[slots] * repeats, starts)
+            out = out.append_column(c, pa.array(total))
+        return pa.Table.from_batches([out])
+
+    schema = ", ".join([carried, *[f"{c} {values.schema[c].dataType.simpleString()}" for c in columns]])
+    packed = blocks.where("rows is not null").select("block", "rows")
+    return packed.groupBy("block").cogroup(lists.groupBy("listed")).applyInArrow(add, schema)
