@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ BLOCK_KEYS = 1 << 22
 Split = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]
 
 
-def _packed(rows: pa.RecordBatch) -> bytes:
+def packed(rows: pa.RecordBatch) -> bytes:
     """A batch as one compressed value."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -32,18 +33,21 @@ def _packed(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(value: pa.Scalar) -> pa.RecordBatch:
+def unpacked(value: pa.Scalar) -> pa.RecordBatch:
     with pa.ipc.open_stream(value.as_buffer()) as stream:
         return stream.read_next_batch()
 
 
-def _block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]) -> tuple[pa.Array, np.ndarray, bytes]:
-    """The distinct keys of some rows, their weights, and the rows with the places of their keys."""
+def pack_block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]], ordered: bool = False) -> tuple[pa.Array, np.ndarray, bytes]:
+    """The distinct keys of some rows (ascending if ``ordered``), their weights, and the rows with the places of their keys."""
     rows = pa.Table.from_batches([b[0] for b in batches]).combine_chunks().to_batches()[0]
     keys = pa.concat_arrays([b[1].flatten() for b in batches]).dictionary_encode()
     lengths = np.concatenate([b[1].value_lengths().to_numpy() for b in batches])
-    slots = keys.indices.to_numpy()
-    weights = np.zeros(len(keys.dictionary), np.int64)
+    slots, distinct = keys.indices.to_numpy(), keys.dictionary
+    if ordered:
+        order = pc.sort_indices(distinct)
+        slots, distinct = np.argsort(order.to_numpy())[slots], distinct.take(order)
+    weights = np.zeros(len(distinct), np.int64)
     np.add.at(weights, slots, np.repeat(np.concatenate([b[2] for b in batches]), lengths))
     found, repeats = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | slots, return_counts=True)
     sizes = np.bincount(found >> 32, minlength=len(lengths))
@@ -52,7 +56,7 @@ def _block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]) -> tu
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
     for name, values in (("steps", steps), ("repeats", repeats)):
         rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())))
-    return keys.dictionary, weights, _packed(rows)
+    return distinct, weights, packed(rows)
 
 
 def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_KEYS) -> DataFrame:
@@ -66,12 +70,12 @@ def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_K
         block, held, size = TaskContext.get().partitionId() << 24, [], 0
 
         def closed() -> Iterator[pa.RecordBatch]:
-            keys, weights, packed = _block(held)
+            keys, weights, content = pack_block(held)
             n = len(keys)
             yield pa.RecordBatch.from_arrays([pa.repeat(block, n).cast(pa.int64()), keys, pa.array(np.arange(n), pa.int32()),
                                               pa.array(weights), pa.nulls(n, pa.binary())], names)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, keys.type), pa.nulls(1, pa.int32()),
-                                              pa.nulls(1, pa.int64()), pa.array([packed])], names)
+                                              pa.nulls(1, pa.int64()), pa.array([content])], names)
 
         for batch in batches:
             if batch.num_rows:
@@ -92,6 +96,22 @@ def key_weights(blocks: DataFrame) -> DataFrame:
     return blocks.where("key is not null").groupBy("key").agg(F.sum("weight").alias("weight"))
 
 
+def with_sums(content: pa.Scalar, by_slot: dict[str, np.ndarray]) -> pa.Table:
+    """The rows that :func:`pack_block` has packed, with every value summed over the keys of a row."""
+    rows = unpacked(content)
+    sizes = rows["steps"].value_lengths().to_numpy()
+    filled = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    slots, repeats = np.cumsum(rows["steps"].flatten().to_numpy(), dtype=np.int64), rows["repeats"].flatten().to_numpy()
+    out = rows.drop_columns(["steps", "repeats"])
+    for name, values in by_slot.items():
+        total = np.zeros(len(sizes), values.dtype)
+        if len(filled):
+            total[filled] = np.add.reduceat(values[slots] * repeats, starts)
+        out = out.append_column(name, pa.array(total))
+    return pa.Table.from_batches([out])
+
+
 def key_sums(blocks: DataFrame, values: DataFrame, carried: str) -> DataFrame:
     """Every row with the columns of ``values`` summed over its keys, repeats included.
 
@@ -102,22 +122,9 @@ def key_sums(blocks: DataFrame, values: DataFrame, carried: str) -> DataFrame:
     lists = listed.select(F.col("block").alias("listed"), "slot", *columns)
 
     def add(rows: pa.Table, table: pa.Table) -> pa.Table:
-        rows = _unpacked(rows["rows"][0])
-        place = table["slot"].to_numpy()
-        sizes = rows["steps"].value_lengths().to_numpy()
-        filled = np.flatnonzero(sizes)
-        starts = (np.cumsum(sizes) - sizes)[filled]
-        slots, repeats = np.cumsum(rows["steps"].flatten().to_numpy(), dtype=np.int64), rows["repeats"].flatten().to_numpy()
-        out = rows.drop_columns(["steps", "repeats"])
-        for c in columns:
-            given = table[c].to_numpy()
-            by_slot, total = np.zeros(len(place), given.dtype), np.zeros(len(sizes), given.dtype)
-            by_slot[place] = given
-            if len(filled):
-                total[filled] = np.add.reduceat(by_slot[slots] * repeats, starts)
-            out = out.append_column(c, pa.array(total))
-        return pa.Table.from_batches([out])
+        order = np.argsort(table["slot"].to_numpy())
+        return with_sums(rows["rows"][0], {c: table[c].to_numpy()[order] for c in columns})
 
     schema = ", ".join([carried, *[f"{c} {values.schema[c].dataType.simpleString()}" for c in columns]])
-    packed = blocks.where("rows is not null").select("block", "rows")
-    return packed.groupBy("block").cogroup(lists.groupBy("listed")).applyInArrow(add, schema)
+    contents = blocks.where("rows is not null").select("block", "rows")
+    return contents.groupBy("block").cogroup(lists.groupBy("listed")).applyInArrow(add, schema)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm import (
-    clusters, context_trees, decontaminate, language, license_scan, licenses, line_dedup, line_quality, near_duplicates, packing, personal_data, url_filter,
+    clusters, context_trees, decontaminate, language, license_scan, licenses, line_dedup, line_quality, near_duplicates, packing, personal_data,
+    token_alignment, url_filter,
 )
 
 
@@ -39,6 +40,12 @@ def byte_vocabulary() -> str:
     return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack(table(spark, source, "documents"), byte_vocabulary(), with_ids=False)
@@ -106,3 +113,9 @@ def vector_clusters(spark: SparkSession, source: str) -> DataFrame:
     found = clusters.cluster(table(spark, source, "embeddings"))
     return found.withColumn("centroid", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).withColumnRenamed(
         "centroid", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairs are."""
+    found = token_alignment.align(table(spark, source, "documents"), byte_vocabulary(), piece_model())
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.col("best").alias("n_best"), F.col("count").alias("count_sum"), "groups_sha256")
