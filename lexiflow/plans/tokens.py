@@ -40,9 +40,8 @@ SELECT row_id, CASE WHEN len(full_ids) > 24 THEN full_ids[1:23] || [102] ELSE fu
 
 
 def _clean_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = clean_corpus(spark, source_dir)
-    ids = tk.subword_ids_column(vocab(spark, source_dir), "instruction")
-    return c.select(F.size(ids).alias("length"))
+    ids = tk.with_subword_ids(clean_corpus(spark, source_dir).select("instruction"), vocab(spark, source_dir))
+    return ids.select(F.size("input_ids").alias("length"))
 
 
 def token_budget(spark: SparkSession, source_dir: str) -> DataFrame:
