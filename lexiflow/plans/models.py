@@ -1,4 +1,4 @@
-"""Training, selecting, publishing, applying and retraining intent classifiers.
+"""Training, selecting, publishing and applying intent classifiers.
 
 A model registry is a folder holding one bundle per version (``v<N>/``) and a
 ``model_versions`` table of manifests; the live model is the highest version.
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import batches as bt
 from ..operators import evaluate as ev
 from ..operators import model as md
 from ..functions.text import is_blank
@@ -190,65 +189,6 @@ def live_bundle_path(spark: SparkSession, registry: str) -> str:
     return bundle_root(live["model_path"])
 
 
-OUTCOME_SCHEMA = "batch_id BIGINT, status STRING, version BIGINT, validation_macro_f1 DOUBLE"
-
-
-def _record(spark: SparkSession, registry: str, batch_id: int, status: str) -> None:
-    spark.createDataFrame([(batch_id, status, dt.datetime.now(dt.timezone.utc))],
-                          "batch_id BIGINT, status STRING, processed_at TIMESTAMP") \
-        .write.mode("append").parquet(f"{registry}/processed_batches")
-
-
-def retrain(spark: SparkSession, registry: str, batch_log: DataFrame, rows: DataFrame, vocab: DataFrame,
-            token_vocab: DataFrame | None = None, seed: int = 42) -> dict:
-    """Continue training the live model on the next pending batch and publish a new version.
-
-    The next batch is the earliest-arrived pending batch with rows that the
-    registry has not handled yet.  Without one nothing happens.  The batch is
-    cleaned and gated (non-empty, known labels, two distinct examples per
-    label, enough rows to hold out); a failing batch is recorded as rejected
-    with its gate and the live model stays.  A passing batch is split 80/20 by
-    class, trained from the live weights for all rounds with the best round
-    kept, published as a new version and recorded as processed, so running
-    again does nothing for it.  Returns the outcome.
-    """
-    pending = bt.pending_batches(batch_log, rows.select("batch_id"))
-    done_path = f"{registry}/processed_batches"
-    if exists(spark, done_path):
-        pending = pending.join(spark.read.parquet(done_path).select("batch_id"), "batch_id", "left_anti")
-    nxt = pending.where(F.col("rows") > 0).orderBy("arrived_at", "batch_id").limit(1).collect()
-    live = live_version(spark, registry)
-    unchanged = {"version": live["version"] if live else None,
-                 "validation_macro_f1": live["validation_macro_f1"] if live else None}
-    if not nxt:
-        log.info("no pending batch to retrain on")
-        return {"batch_id": None, "status": "nothing_pending", **unchanged}
-    batch_id = nxt[0]["batch_id"]
-    batch = rows.where(F.col("batch_id") == batch_id)
-    failed = bt.failed_batches(batch, vocab).collect()
-    if failed:
-        status = f"rejected:{failed[0]['gate']}"
-        log.warning("batch %s %s", batch_id, status)
-        _record(spark, registry, batch_id, status)
-        return {"batch_id": batch_id, "status": status, **unchanged}
-    prepared = bt.prepare_batches(batch, vocab, seed=seed)
-    bundle = md.load_bundle(spark, live_bundle_path(spark, registry))
-    config = bundle.config
-    config.rounds = 5
-    train = md.labelled(prepared.where(F.col("split") == "train").drop("label_id"), vocab, config)
-    validation = md.labelled(prepared.where(F.col("split") == "validation").drop("label_id"), vocab, config)
-    model, history = md.train_rounds(train, validation, vocab, config, initial=bundle.model.weights,
-                                     early_stop=False)
-    best = max(history, key=lambda h: (h["is_best"], h["macro_f1"]))
-    manifest = publish(spark, registry, model, config, vocab, token_vocab, model_name=bundle.manifest["model_name"],
-                       source_checkpoint=bundle.manifest["source_checkpoint"],
-                       validation_macro_f1=best["macro_f1"], batch_id=batch_id,
-                       reports={"history": history_frame(spark, history)})
-    _record(spark, registry, batch_id, "published")
-    return {"batch_id": batch_id, "status": "published", "version": manifest["version"],
-            "validation_macro_f1": manifest["validation_macro_f1"]}
-
-
 def manifest_frame(spark: SparkSession, manifest: dict) -> DataFrame:
     return spark.createDataFrame([tuple(manifest[c] for c in MANIFEST_SCHEMA.names)], MANIFEST_SCHEMA)
 

@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 
 from ..operators import splits as sp
 from ..session import enforce, fresh_path
+from ..sources import snapshots
 from .corpus import PREPARE_CORPUS_SQL, prepare_corpus
 
 log = logging.getLogger("lexiflow")
 
 
 def write_splits(df: DataFrame, path: str) -> DataFrame:
-    """Write splits partitioned by ``split`` to a new folder, read back and check them.
-
-    Earlier output is never deleted: each run writes its own folder, and
-    readers move to the new one.
-    """
+    """Write splits partitioned by ``split`` to a new folder, read back and check them."""
     df.write.mode("errorifexists").partitionBy("split").parquet(path)
-    return read_splits(df.sparkSession, path)
+    return _read(df.sparkSession, path)
+
+
+def read_splits(spark: SparkSession, root: str) -> DataFrame:
+    """The splits that the last successful run of :func:`split_corpus` put into ``root``."""
+    path = snapshots.current(spark, root)
+    if path is None:
+        raise ValueError(f"no finished splits in {root}")
+    return _read(spark, path)
 
 
-def read_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Splits that :func:`write_splits` has written to ``path``."""
+def _read(spark: SparkSession, path: str) -> DataFrame:
     back = spark.read.parquet(path)
     expected = {"row_id", "instruction", "intent", "split"}
     if not expected <= set(back.columns):
@@ -64,12 +68,16 @@ def split_corpus(spark: SparkSession, source_dir: str, seed: int = 42, strict_co
                  output: str | None = None) -> DataFrame:
     """Prepare the corpus and cut reproducible stratified train/validation/test splits.
 
-    They are written to the new folder ``output``, by default one under the session's shared root.
-    The reports below take that folder as ``splits``; without it they split the corpus anew.
+    They replace what readers of the folder ``output`` saw before, once all gates have passed; a
+    failed run changes nothing for them.  By default it is a new folder under the session's shared
+    root.  The reports below take it as ``splits``; without it they split the corpus anew.
     """
-    out = fresh_path(spark, "splits")
-    prepared = prepare_corpus(spark, source_dir, seed, output=f"{out}/prepared")
-    return split_prepared(prepared, output or f"{out}/splits", seed, strict_coverage)
+    root = output or fresh_path(spark, "splits")
+    run = snapshots.new_folder(root)
+    prepared = prepare_corpus(spark, source_dir, seed, output=f"{run}/prepared")
+    out = split_prepared(prepared, f"{run}/splits", seed, strict_coverage)
+    snapshots.make_current(spark, root, f"{run}/splits")
+    return out
 
 
 def existing_or_new(spark: SparkSession, source_dir: str, splits: str | None) -> DataFrame:

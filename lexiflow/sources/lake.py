@@ -52,20 +52,19 @@ def append_table(df: DataFrame, name: str) -> None:
 def append_once(df: DataFrame, name: str, commits: str, epoch: int) -> None:
     """Append the stream batch ``epoch`` unless the table holds it already.
 
-    Two entries in the folder ``commits`` frame the append: the first notes how many rows the
+    Two entries in the batch's own folder under ``commits`` frame the append: the first notes how many rows the
     table had in the batch's time range, the second that the append is done.  If a crash leaves only
     the first, that number tells whether the rows arrived.  A number that fits neither
     case means that another job wrote to the same time range meanwhile, which raises an error.
     """
     spark = df.sparkSession
-    entry = "epoch BIGINT, rows_before BIGINT"
-    notes = [r.rows_before for r in spark.read.schema(entry).parquet(commits).where(F.col("epoch") == epoch).collect()] \
-        if exists(spark, commits) else []
+    entry, log = "rows_before BIGINT", f"{commits}/epoch={epoch}"
+    notes = [r.rows_before for r in spark.read.schema(entry).parquet(log).collect()] if exists(spark, log) else []
     if None in notes:
         return
 
     def note(rows_before: int | None) -> None:
-        spark.createDataFrame([(epoch, rows_before)], entry).write.mode("append").parquet(commits)
+        spark.createDataFrame([(rows_before,)], entry).write.mode("append").parquet(log)
 
     at = F.unix_micros("kafka_timestamp")
     first, last, size = df.agg(F.min(at), F.max(at), F.count("*")).first()
