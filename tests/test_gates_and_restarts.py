@@ -5,9 +5,9 @@ import uuid
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lexiflow.plans import corpus, splits
+from lexiflow.plans import corpus, ingest, splits
 from lexiflow.session import GateError, fresh_path
-from lexiflow.sources import lake
+from lexiflow.sources import lake, snapshots, topic
 from lexiflow.streaming import jobs
 
 
@@ -40,6 +40,40 @@ def test_reports_read_stored_splits(spark, tmp_path):
     assert [r.intent for r in splits.label_vocabulary(spark, "/no/such/folder", splits=path).collect()] == ["order", "refund"]
 
 
+def test_new_splits_replace_earlier_ones_only_if_they_pass(spark, tmp_path):
+    root = fresh_path(spark, "replaced")
+    small = source(spark, tmp_path / "small", [(i, f"text {i}", "order" if i % 2 else "refund") for i in range(40)])
+    large = source(spark, tmp_path / "large", [(i, f"text {i}", "order" if i % 2 else "refund") for i in range(60)])
+    rare = source(spark, tmp_path / "rare", [*[(i, f"text {i}", "order") for i in range(40)], (99, "one of a kind", "refund")])
+    splits.split_corpus(spark, small, output=root)
+    with pytest.raises(GateError):
+        splits.split_corpus(spark, rare, output=root, strict_coverage=True)
+    assert splits.read_splits(spark, root).count() == 40
+    splits.split_corpus(spark, large, output=root)
+    assert splits.read_splits(spark, root).count() == 60
+
+
+def test_a_repeated_stream_batch_is_written_once(spark):
+    root = fresh_path(spark, "epochs")
+    for epoch in (0, 1, 1):
+        snapshots.write_epoch(spark.range(3), root, epoch)
+    assert snapshots.read_epochs(spark, root).count() == 6
+
+
+def test_preview_shows_ten_rows_of_the_lake(spark, tiny):
+    shown = ingest.preview_lake(spark, tiny)
+    assert shown.count() == 10 and shown.exceptAll(spark.read.parquet(f"{tiny}/lake_commands.parquet").select(shown.columns)).isEmpty()
+
+
+@pytest.mark.parametrize("value", ['{"instruction":"a"}]', '{"instruction":"a"}] junk', '{"instruction":"a"}]}', '{"instruction":"a"},{}',
+                                   '{"instruction":"a"} {}', '{"instruction":"a"},', ",", "", "[]", "null", '"a"'])
+def test_payloads_must_be_one_object(spark, value):
+    record = "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, timestamp TIMESTAMP"
+    good = '{"instruction":"a","_length":"x"}'
+    df = spark.createDataFrame([("t", 0, 0, None, value.encode(), None), ("t", 0, 1, None, good.encode(), None)], record)
+    assert [(r.malformed, r.instruction) for r in topic.decode_records(df).orderBy("offset").collect()] == [(True, None), (False, "a")]
+
+
 @pytest.mark.parametrize("appended", [True, False])
 def test_a_stream_stopped_around_its_append_loses_and_repeats_nothing(spark, tiny, monkeypatch, appended):
     records, progress = fresh_path(spark, "records"), fresh_path(spark, "progress")
