@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lines: int
     The lines of a document labelled 1 count as content, those of one labelled 0 as
     boilerplate.  Fitting uses a sample: about ``per_class`` documents of each label, chosen by
     a hash of their id, and at most ``lines`` lines of each, spread over the whole document.
-    Only their features reach the driver.
+    Only their features reach the driver.  The chosen ids, about ``per_class`` for each label, are broadcast.
     """
     marked = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("doc"), F.col(label_column).alias("label"))
@@ -150,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lines: int
                 rows.append(line_features(picked).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "features"])
 
-    chosen = texts.join(few, "doc").select(F.col("label").cast("int").alias("label"), "text")
+    chosen = texts.join(F.broadcast(few), "doc").select(F.col("label").cast("int").alias("label"), "text")
     found = chosen.mapInArrow(run, "label int, features binary").collect()
     found = sorted((r.label, bytes(r.features)) for r in found)  # the same fit whatever order rows arrive in
     return fit([np.frombuffer(b, np.float32).reshape(-1, FEATURES) for _, b in found], [y == 1 for y, _ in found])
