@@ -70,16 +70,17 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def find_patterns(rows: DataFrame) -> DataFrame:
-    """``doc``, ``key``, ``spans`` and the distinct ``entities`` (kind and value) of every text."""
+    """``doc``, ``key``, ``spans``, the distinct ``entities`` (kind and value) of every text, and ``text`` where it has any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x.as_py() for x in batch.column(2)]
             spans = [patterns(text) for text in texts]
             entities = [sorted({f"{k}:{t[a:b]}" for k, a, b in s}) for t, s in zip(texts, spans, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], as_spans(spans), pa.array(entities, pa.list_(pa.string()))],
-                                             ["doc", "key", "spans", "entities"])
+            kept = pa.array([t if e else None for t, e in zip(texts, entities, strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], as_spans(spans), pa.array(entities, pa.list_(pa.string())), kept],
+                                             ["doc", "key", "spans", "entities", "text"])
 
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, key string, spans {SPANS}, entities array<string>")
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, key string, spans {SPANS}, entities array<string>, text string")
 
 
 def as_spans(spans: list[list[tuple[str, int, int]]]) -> pa.Array:
@@ -149,7 +150,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     places = F.struct(F.count("*"), F.bit_xor(F.xxhash64("key")), F.bit_xor(F.xxhash64("key", F.lit(1))))
     entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), places.cast("string").alias("places"))
     mentioned = written(mentions.join(entities, "entity").select("key", "copies", "places", "entity_docs").distinct(), "entity-mentions")
-    texts = written(rows.join(mentioned.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "entity-texts")
+    texts = written(found.where("text is not null").groupBy("key").agg(F.first("text").alias("text")), "entity-texts")
     together = distinct_terms(texts).join(mentioned, "key").groupBy("places", "entity_docs", "term").agg(F.sum("copies").alias("both"))
     usual = F.col("entity_docs") / found.agg(F.count("*")).scalar()
     among = (F.col("both") + prior * usual) / (F.col("texts") + prior)
