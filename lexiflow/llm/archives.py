@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.tables import written
+from lexiflow.session import bounded_broadcast
 
 # Fields of a record's header line in the two versions of the format.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
     2: ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
+MOST_BROADCAST = 200_000  # repeated payloads whose digests are sent to every task, at about 150 bytes each
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PARSED = ("archive string, position bigint, url string, ip string, date string, content_type string, "
           "http_head binary, payload binary, payload_bytes bigint, payload_digest string")
@@ -121,7 +123,8 @@ def mark_revisits(records: DataFrame, order_column: str, least_bytes: int = 0) -
               .groupBy(*payload).agg(F.min(F.struct(order_column, "record_id")).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").select(*payload, F.col("first.record_id").alias("original")))
     refers = F.when(F.col(order_column).isNotNull() & (F.col("original") != F.col("record_id")), F.col("original"))
-    return identified.join(firsts, payload, "left").withColumn("refers_to", refers).drop("original")
+    # One row for each repeated payload; with few of them the stored payloads are not shuffled.
+    return identified.join(bounded_broadcast(firsts, MOST_BROADCAST), payload, "left").withColumn("refers_to", refers).drop("original")
 
 
 def record_uuid(*columns: str):
@@ -136,11 +139,14 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 5000) -> N
 
     A record is one row of Spark's text writer, whose separator is the two line ends that
     close a WARC record.  Repeated payloads become ``revisit`` records with only the HTTP headers.
+    Dates that cannot be read become the first second of 1970.
     """
     http = F.octet_length("http_head") > 0
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
-    date = F.date_format(F.try_to_timestamp("date", F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # ARC dates are in UTC; the offset keeps the session's time zone out of the check.
+    readable = F.try_to_timestamp(F.concat("date", F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")).isNotNull()
+    date = F.when(readable, F.regexp_replace("date", r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z"))
 
     def line(name: str, value):
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
