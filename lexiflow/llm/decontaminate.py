@@ -99,4 +99,5 @@ def keep_clean(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     digest = F.md5(F.coalesce(F.col(text_column), F.lit("")))
     hit = contamination(docs.select(digest.alias("text_digest"), F.col(text_column).alias("text")), items, "text_digest", "text", **options)
     dropped = hit.where("contaminated").select("text_digest").distinct()
-    return docs.withColumn("text_digest", digest).join(dropped, "text_digest", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("own"), digest.alias("text_digest"))
+    return rows.join(dropped, "text_digest", "left_anti").select("own.*")

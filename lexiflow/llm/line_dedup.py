@@ -8,11 +8,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.components import components
-from lexiflow.llm.tables import may_contain, membership_filter, written
+from lexiflow.llm.tables import let, may_contain, membership_filter, written
 
 SEED = 42  # of Spark's xxhash64, so both sides number lines alike
 BLOCK = 1 << 17  # characters hashed at a time
@@ -238,10 +238,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
     repeated = (grouped.join(firsts, "root").where((F.col("first.owner") != F.col("owner")) | (F.col("first.at") != F.col("at")))
                 .groupBy("owner").agg(F.array_sort(F.collect_set("at")).alias("removed_lines")))
-    lines = F.split(F.col(text_column), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
-    text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (own.withColumn("owner", owner).join(repeated.hint("shuffle_hash"), "owner", "left")
-            .select(*[text.alias(c) if c == text_column else c for c in own.columns],
+    whole = F.col("own")[text_column]
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("removed_lines").isNull(), whole).otherwise(let(F.split(whole, "\n"), rest))
+    return (own.select(F.struct("*").alias("own"), owner.alias("owner")).join(repeated.hint("shuffle_hash"), "owner", "left")
+            .select(*[text.alias(c) if c == text_column else F.col("own")[c].alias(c) for c in own.columns],
                     F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")))

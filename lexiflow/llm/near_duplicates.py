@@ -119,12 +119,17 @@ def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id.
 
-    Rows without an id stay, since nothing can refer to them; rows that repeat an id and its
-    text count once.
+    Rows without an id stay, since nothing can refer to them, and stand for no group.  Rows that
+    repeat an id are told apart by their texts; those that repeat both count once.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle, max_bits)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns).dropDuplicates([id_column, text_column])
+    same_text = F.md5(F.coalesce(F.col(text_column), F.lit("")))
+    named = docs.where(F.col(id_column).isNotNull()).select(F.struct(id_column, same_text.alias("digest")).alias("key"), F.col(text_column).alias("text"))
+    groups = near_duplicates(named, "key", "text", shingle, max_bits)
+    dropped = groups.where("key <> component_id").select("key.*").toDF("id", "digest").distinct()
+    rows = docs.select(F.struct("*").alias("own"), F.col(id_column).alias("id"), same_text.alias("digest"))
+    kept = rows.join(dropped, ["id", "digest"], "left_anti")
+    once = kept.where("id is not null").dropDuplicates(["id", "digest"])
+    return once.union(kept.where("id is null")).select("own.*")
 
 
 def _signed(value: int) -> int:

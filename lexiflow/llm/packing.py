@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Splits text into the pieces that byte-level vocabularies are built from.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WINDOW = 1024  # sequences packed together in a task
+WINDOW = 1024  # sequences packed together in a task, with 64 pieces each at most on average
 
 
 def read_vocabulary(path: str) -> str:
@@ -151,7 +151,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1
                 if whole < len(ids):
                     loose.append((doc.as_py(), whole, ids[whole:].copy(), len(ids)))
                     tokens += len(ids) - whole
-                if tokens >= WINDOW * capacity:
+                if tokens >= WINDOW * capacity or len(loose) >= WINDOW * 64:
                     loose, back = held_back(loose, tokens % capacity)
                     full += balanced(loose, capacity)
                     loose, tokens = back, tokens % capacity
