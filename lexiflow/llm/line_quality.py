@@ -71,27 +71,32 @@ def fit(sequences: list[np.ndarray], content: list[bool], steps: int = 300, rate
     """Maximum likelihood by gradient ascent over all sequences at once.
 
     ``sequences`` holds the line features of one text each, ``content`` whether its lines are
-    content.  Without examples of both kinds every line counts as content.
+    content.  Some sequences of both kinds are also cut in half and joined, so that the chain learns
+    how content and boilerplate follow each other on one page.  Without examples of both kinds
+    every line counts as content.
     """
     emission, transition = np.zeros((FEATURES + 1, 2)), np.zeros((2, 2))
     if len(set(content)) < 2:
         emission[-1, 1] = 1
         return LineModel(emission, transition)
-    pieces = [(s[at:at + PIECE], y) for s, y in zip(sequences, content, strict=True) for at in range(0, len(s), PIECE)]
+    kinds = [[s[at:at + PIECE] for s, y in zip(sequences, content, strict=True) if y == kind for at in range(0, len(s), PIECE)] for kind in (False, True)]
+    pieces = [(s, np.full(len(s), kind)) for kind in (0, 1) for s in kinds[kind]]
+    for i, pair in enumerate(zip(kinds[0][::2], kinds[1][::2], strict=False)):
+        halves = [(pair[k][:PIECE // 2], np.full(min(len(pair[k]), PIECE // 2), k)) for k in (i % 2, 1 - i % 2)]
+        pieces.append((np.concatenate([s for s, _ in halves]), np.concatenate([y for _, y in halves])))
     x, mask = np.zeros((len(pieces), PIECE, FEATURES + 1)), np.zeros((len(pieces), PIECE), bool)
-    for i, (s, _) in enumerate(pieces):
+    target = np.zeros((len(pieces), PIECE, 2))
+    for i, (s, y) in enumerate(pieces):
         x[i, :len(s), :-1], x[i, :len(s), -1], mask[i, :len(s)] = s, 1, True
-    gold = np.array([int(y) for _, y in pieces])
-    target = np.eye(2)[gold][:, None, :] * mask[:, :, None]
-    pairs = np.zeros((2, 2))
-    np.add.at(pairs, (gold, gold), mask.sum(1) - 1)
-    share = 1 / np.bincount(gold, mask.sum(1), 2)[gold] / 2  # both kinds weigh the same
+        target[i, np.arange(len(s)), y] = 1
+    moves = np.einsum("sti,stj->sij", target[:, :-1], target[:, 1:])
+    lines = target.sum(axis=1)
+    share = (lines / lines.sum(0)).sum(1) / lines.sum(1) / 2  # both kinds weigh the same
     moments = [np.zeros_like(v) for v in (emission, emission, transition, transition)]
     for step in range(1, steps + 1):
         state, link = _expected(x @ emission, transition, mask)
         grads = (np.einsum("stf,stk,s->fk", x, target - state, share) - decay * emission,
-                 np.einsum("s,sij->ij", share, np.eye(2)[gold][:, :, None] * np.eye(2)[gold][:, None, :]
-                           * (mask.sum(1) - 1)[:, None, None] - link) - decay * transition)
+                 np.einsum("s,sij->ij", share, moves - link) - decay * transition)
         for k, (value, g) in enumerate(zip((emission, transition), grads, strict=True)):
             first, second = moments[2 * k], moments[2 * k + 1]
             first += 0.1 * (g - first)

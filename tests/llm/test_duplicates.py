@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lexiflow.llm import line_dedup, near_duplicates
+from lexiflow.llm import decontaminate, line_dedup, near_duplicates
 from lexiflow.llm.components import components
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("n", "rd", "st", "p", "lk")]
@@ -105,3 +105,21 @@ def test_repeated_lines_match_brute_force(make_docs, monkeypatch, held):
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in components(links).collect()} == {0}
+
+
+def test_rows_are_dropped_by_id_and_text(spark):
+    text = "one two three four five six"
+    rows = [(1, text, "a"), (2, text, "b"), (2, "something else entirely, seen nowhere", "c"), (None, text, "d"), (None, text, "e"), (1, text, "f")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, digest STRING")
+    kept = near_duplicates.keep_first(docs)
+    assert kept.columns == docs.columns
+    found = sorted(r.digest for r in kept.collect())
+    assert found in (["a", "c", "d", "e"], ["c", "d", "e", "f"])
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a line of its own\nanother line here", "x", "y"), (2, None, "x", "y")],
+                                 "doc_id BIGINT, text STRING, owner STRING, text_digest STRING")
+    items = spark.createDataFrame([("i", "nothing in common with the rest")], "item_id STRING, text STRING")
+    for kept in (line_dedup.drop_repeated_lines(docs).drop("removed_lines"), decontaminate.keep_clean(docs, items)):
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))

@@ -163,3 +163,17 @@ def test_terms_that_reveal_an_entity_seen_once(make_docs):
     rows = [(0, "mail jo@example.org or al@example.org about quillfeather today")] + [(i, "mail the office about it or call today") for i in range(1, 200)]
     got = {r.doc_id: r for r in personal_data.find_personal_data(make_docs(rows)).collect()}
     assert {rows[0][1][s["start"]:s["end"]] for s in got[0].revealing} == {"quillfeather"} and not got[1].revealing
+
+
+def test_a_page_has_lines_of_both_kinds(spark, make_docs):
+    words = ["river", "stone", "garden", "window", "letter", "winter", "people", "morning"]
+    prose = ["\n".join(f"The {words[(i + k) % 8]} was near the {words[(i * 3 + k) % 8]} when we came back in the evening." for k in range(12)) for i in range(40)]
+    menus = ["\n".join(f"{words[(i + k) % 8].title()} | {words[(i * 5 + k) % 8].title()} >" for k in range(12)) for i in range(40)]
+    docs = make_docs([*enumerate(prose), *enumerate(menus, 100)])
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in [*range(40), *range(100, 140)]], "doc_id BIGINT, quality INT")
+    model = line_quality.train(docs, labels)
+    page = "\n".join([*menus[0].split("\n")[:6], *prose[0].split("\n")[:6], *menus[1].split("\n")[:6]])
+    lines = [x.encode() for x in page.split("\n")]
+    scores = line_quality.line_features(lines) @ model.emission[:-1] + model.emission[-1]
+    assert line_quality.decode(scores, model.transition).tolist() == [0] * 6 + [1] * 6 + [0] * 6
+    assert 0 < line_quality.assess(make_docs([(1, page)]), model).first().content_share < 1

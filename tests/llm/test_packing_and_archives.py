@@ -83,3 +83,15 @@ def test_damaged_archives_are_reported():
         list(archives.arc_records(arc(1, [b"one"])[:-3]))
     with pytest.raises(ValueError, match="unknown ARC version"):
         list(archives.arc_records(arc(1, []).replace(b"\n1 0", b"\n7 0")))
+
+
+def test_dates_do_not_depend_on_the_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    files = spark.createDataFrame([("x.arc", bytearray(arc(1, [b"one"]).replace(b"20200102030405", b"20200308023000")))], "path STRING, content BINARY")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where that hour did not exist
+        archives.write_warc(archives.mark_revisits(archives.read_arc(files), "position"), str(tmp_path / "warc"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = archives.inflated(b"".join(p.read_bytes() for p in (tmp_path / "warc").glob("*.gz")))
+    assert b"WARC-Date: 2020-03-08T02:30:00Z" in text
