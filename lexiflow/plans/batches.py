@@ -240,3 +240,44 @@ seen AS (SELECT {sql_strip('instruction')} AS i FROM messages UNION SELECT {sql_
 f AS (SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM seen WHERE i = t.instruction))
 SELECT instruction, intent FROM f WHERE intent IN (SELECT intent FROM f GROUP BY intent HAVING count(*) > 1)
 """
+
+
+def salvage_retrain_batches(spark: SparkSession, source_dir: str, landing: str | None = None) -> DataFrame:
+    """The rejected batches without what a gate rejected them for; labels that differ only in case are put right.
+
+    Under ``landing`` are the repaired ``batches`` by id, the ``quarantine`` of pairs left out with the
+    reason, and ``batch_log``, the entries that make the repaired batches pending.
+    """
+    out = landing or fresh_path(spark, "salvaged")
+    rows, labels = _rows(spark, source_dir), _vocab(spark, source_dir).select("intent")
+    failed = bt.gate_report(rows, labels).where("not passed").select("batch_id")
+    clean = bt.clean_batches(rows).join(failed, "batch_id", "left_semi").distinct()
+    exact = labels.select("intent", F.col("intent").alias("published"))
+    folded = labels.groupBy(F.lower("intent").alias("folded")).agg(F.min("intent").alias("near"), F.count("*").alias("n")).where("n = 1")
+    named = (clean.join(bounded_broadcast(exact), "intent", "left").withColumn("folded", F.lower("intent"))
+             .join(bounded_broadcast(folded), "folded", "left").select("batch_id", "instruction", "intent", F.coalesce("published", "near").alias("label")))
+    sizes = named.where("label is not null").groupBy("batch_id", "label").agg(F.count_distinct("instruction").alias("pairs"))
+    reason = F.when(F.col("label").isNull(), "unknown_label").when(F.col("pairs") < 2, "rare_label")
+    judged = named.join(sizes, ["batch_id", "label"], "left").withColumn("reason", reason)
+    judged.where("reason is not null").select("batch_id", "instruction", "intent", "reason").write.parquet(f"{out}/quarantine")
+    kept = judged.where("reason is null").select("batch_id", "instruction", F.col("label").alias("intent")).distinct()
+    kept.write.partitionBy("batch_id").parquet(f"{out}/batches")
+    repaired = spark.read.schema("instruction STRING, intent STRING, batch_id BIGINT").parquet(f"{out}/batches").select("batch_id", "instruction", "intent")
+    repaired.select("batch_id").distinct().select(
+        "batch_id", F.concat(F.lit(f"{out}/batches/batch_id="), "batch_id").alias("path"), F.current_timestamp().alias("arrived_at"),
+        F.lit(None).cast("timestamp").alias("processed_at")).write.parquet(f"{out}/batch_log")
+    return repaired
+
+
+SALVAGE_RETRAIN_BATCHES_SQL = f"""
+WITH {CLEAN_BATCH_CTE},
+p AS (SELECT DISTINCT batch_id, instruction, intent FROM clean),
+bad AS (SELECT batch_id FROM (SELECT batch_id, intent, count(*) AS n FROM p GROUP BY ALL)
+        WHERE n < 2 OR intent NOT IN (SELECT intent FROM label_map)),
+near AS (SELECT lower(intent) AS folded, min(intent) AS label FROM label_map GROUP BY 1 HAVING count(*) = 1),
+q AS (SELECT DISTINCT batch_id, instruction, coalesce(m.intent, near.label) AS intent
+      FROM p LEFT JOIN label_map m ON m.intent = p.intent LEFT JOIN near ON near.folded = lower(p.intent)
+      WHERE batch_id IN (SELECT batch_id FROM bad))
+SELECT batch_id, instruction, intent FROM q WHERE intent IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY batch_id, intent) >= 2
+"""
