@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.tables import written
+from lexiflow.llm.tables import may_contain, membership_filter, written
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -21,6 +21,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W_]+")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+MAP_BITS = 1 << 24
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -88,8 +89,14 @@ def as_spans(spans: list[list[tuple[str, int, int]]]) -> pa.Array:
     return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans], kind)
 
 
-def term_counts(rows: DataFrame) -> DataFrame:
-    """The number of rows whose text holds each term, ``texts`` per ``term``; tasks add up what they read first."""
+def among(terms: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``terms`` whose ``term`` may be one of ``wanted``, picked by a bit map before anything is shuffled."""
+    known = membership_filter(wanted.select(F.xxhash64("term").alias("hash")), "hash", MAP_BITS).scalar()
+    return terms.withColumn("known", known).where(may_contain(F.col("known"), F.xxhash64("term"), MAP_BITS)).drop("known")
+
+
+def term_counts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The number of rows whose text holds each of the ``wanted`` terms, ``texts`` per ``term``; tasks add up what they read first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[str, int] = {}
@@ -98,7 +105,7 @@ def term_counts(rows: DataFrame) -> DataFrame:
                     counts[term] = counts.get(term, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
 
-    return rows.select("text").mapInArrow(run, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("texts"))
+    return among(rows.select("text").mapInArrow(run, "term string, n bigint"), wanted).groupBy("term").agg(F.sum("n").alias("texts"))
 
 
 def distinct_terms(texts: DataFrame) -> DataFrame:
@@ -148,16 +155,17 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
                 .select("key", "copies", F.explode("entities").alias("entity")))
     # Entities of the same texts share all their figures, so a list of addresses is measured once, not once for each.
     places = F.struct(F.count("*"), F.bit_xor(F.xxhash64("key")), F.bit_xor(F.xxhash64("key", F.lit(1))))
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), places.cast("string").alias("places"))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.unhex(F.md5(places.cast("string"))).alias("places"))
     mentioned = written(mentions.join(entities, "entity").select("key", "copies", "places", "entity_docs").distinct(), "entity-mentions")
     texts = written(found.where("text is not null").groupBy("key").agg(F.first("text").alias("text")), "entity-texts")
     together = distinct_terms(texts).join(mentioned, "key").groupBy("places", "entity_docs", "term").agg(F.sum("copies").alias("both"))
     usual = F.col("entity_docs") / found.agg(F.count("*")).scalar()
-    among = (F.col("both") + prior * usual) / (F.col("texts") + prior)
-    share = F.when(usual < 1, 1 - F.log2(among) / F.log2(usual)).otherwise(0)
-    telling = (together.join(term_counts(rows), "term").withColumn("share", share).where(F.col("share") >= generalise_at)
+    beside = (F.col("both") + prior * usual) / (F.col("texts") + prior)
+    share = F.when(usual < 1, 1 - F.log2(beside) / F.log2(usual)).otherwise(0)
+    telling = (together.join(term_counts(rows, distinct_terms(texts)), "term").withColumn("share", share).where(F.col("share") >= generalise_at)
                .select("places", "term", F.when(F.col("share") >= remove_at, "remove").otherwise("general").alias("kind")))
-    terms = (distinct_terms(texts).join(mentioned.select("key", "places"), "key").join(telling, ["places", "term"])
+    telling = written(telling, "telling-terms")
+    terms = (among(distinct_terms(texts), telling).join(mentioned.select("key", "places"), "key").join(telling, ["places", "term"])
              .groupBy("key", "term").agg(F.max("kind").alias("kind"))
              .groupBy("key").agg(F.collect_list(F.struct("term", "kind")).alias("terms")))
     located = locate_terms(texts.join(terms, "key"))
