@@ -19,7 +19,7 @@ BLOCK = 1 << 17  # characters hashed at a time
 HELD = 256  # lines that a comparing task keeps
 PASSING = 1 << 16  # lines that it compares with them
 MAP_BITS = 1 << 24
-SKETCH_BITS = 1024
+SKETCH_BITS = 4096
 
 
 def shingle_hashes(lines: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,6 +167,37 @@ def line_groups(docs: DataFrame, text_column: str = "text", similarity: float =
     return groups if more.isEmpty() else components(links.union(more))
 
 
+def joining_links(batches: Iterator[pa.RecordBatch], shingle: int, least: float) -> Iterator[pa.RecordBatch]:
+    place, waiting, joined = None, [], {}
+    maps, sizes = np.zeros((HELD, SKETCH_BITS // 64), np.uint64), np.zeros(HELD, np.int64)
+
+    def group(root: int) -> int:
+        while root in joined:
+            root = joined[root]
+        return root
+
+    for batch in batches:
+        found = []
+        columns = [c.to_pylist() for c in batch.columns]
+        for band, block, share, role, line, root, words, sketch in zip(*columns, sketches(columns[-1], shingle), strict=True):
+            if place != (band, block, share):
+                place, waiting, joined = (band, block, share), [], {}
+            size, n = len(words) - shingle + 1, len(waiting)
+            if not role:
+                maps[n], sizes[n] = sketch, size
+                waiting.append((line, root, words))
+                continue
+            for i in np.flatnonzero(may_be_similar(maps[:n], sketch, sizes[:n] + size, least)):
+                other, other_root, other_words = waiting[i]
+                if group(root) != group(other_root):
+                    x, y = shingles(words, shingle), shingles(other_words, shingle)
+                    if len(x & y) * (1 + least) >= least * (len(x) + len(y)):
+                        joined[group(root)] = group(other_root)
+                        found.append((line, other))
+        columns = list(zip(*found, strict=True)) or [(), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+
 def links_between(apart: DataFrame, texts: DataFrame, shingle: int, least: float) -> DataFrame:
     """Links ``a``, ``b`` that join the groups (``root``) that similar lines of one ``band`` are still in.
 
@@ -185,38 +216,8 @@ def links_between(apart: DataFrame, texts: DataFrame, shingle: int, least: float
     passing = placed.where("others > 0").select("band", F.explode(F.expr(f"sequence(0, (others - 1) div {HELD})")).alias("block"),
                                                 F.expr(f"at div {PASSING}").alias("share"), F.lit(1).alias("role"), "line", "root", "words")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, waiting, joined = None, [], {}
-        maps, sizes = np.zeros((HELD, SKETCH_BITS // 64), np.uint64), np.zeros(HELD, np.int64)
-
-        def group(root: int) -> int:
-            while root in joined:
-                root = joined[root]
-            return root
-
-        for batch in batches:
-            found = []
-            columns = [c.to_pylist() for c in batch.columns]
-            for band, block, share, role, line, root, words, sketch in zip(*columns, sketches(columns[-1], shingle), strict=True):
-                if place != (band, block, share):
-                    place, waiting, joined = (band, block, share), [], {}
-                size, n = len(words) - shingle + 1, len(waiting)
-                if not role:
-                    maps[n], sizes[n] = sketch, size
-                    waiting.append((line, root, words))
-                    continue
-                for i in np.flatnonzero(may_be_similar(maps[:n], sketch, sizes[:n] + size, least)):
-                    other, other_root, other_words = waiting[i]
-                    if group(root) != group(other_root):
-                        x, y = shingles(words, shingle), shingles(other_words, shingle)
-                        if len(x & y) * (1 + least) >= least * (len(x) + len(y)):
-                            joined[group(root)] = group(other_root)
-                            found.append((line, other))
-            columns = list(zip(*found, strict=True)) or [(), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
-
     return (held.union(passing).repartition("band", "block", "share").sortWithinPartitions("band", "block", "share", "role")
-            .mapInArrow(run, "a bigint, b bigint"))
+            .mapInArrow(lambda batches: joining_links(batches, shingle, least), "a bigint, b bigint"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
