@@ -168,6 +168,7 @@ def line_groups(docs: DataFrame, text_column: str = "text", similarity: float =
 
 
 def joining_links(batches: Iterator[pa.RecordBatch], shingle: int, least: float) -> Iterator[pa.RecordBatch]:
+    """What a task of ``links_between`` does: compare the lines after ``role`` 0 of each share with those of role 0."""
     place, waiting, joined = None, [], {}
     maps, sizes = np.zeros((HELD, SKETCH_BITS // 64), np.uint64), np.zeros(HELD, np.int64)
 
