@@ -49,7 +49,10 @@ def read_split_csv(spark: SparkSession, path: str, required: tuple[str, ...] = R
     return df.withColumn("row_id", F.col("row_id").cast("long")) if "row_id" in required else df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a corpus as headered CSV with every field quoted, to a folder that does not exist yet."""
-    (df.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write a corpus as headered CSV with every field quoted, to a folder that does not exist yet.
+
+    No file has more than ``rows_per_file`` rows, so that many tasks can read the corpus again.
+    """
+    (df.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("maxRecordsPerFile", rows_per_file).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

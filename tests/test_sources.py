@@ -78,3 +78,12 @@ def test_anything_but_one_json_object_is_malformed(spark, payload):
     row = spark.createDataFrame([("t", 0, 0, None, bytearray(payload.encode()), None)], topic.RECORD_SCHEMA)
     got = topic.decode_records(row).first()
     assert got.malformed and got.instruction is None and got.intent is None
+
+
+@pytest.mark.parametrize("read", [csv.read_csv_corpus, csv.read_split_csv])
+def test_csv_corpora_are_cut_into_files_for_many_tasks(spark, tmp_path, read):
+    df = spark.range(25).selectExpr("id AS row_id", "concat('a', char(10), id) AS instruction", "'x' AS intent").coalesce(1)
+    path = tmp_path / "corpus"
+    csv.write_csv(df, str(path), rows_per_file=10)
+    assert len(list(path.glob("part-*.csv"))) == 3
+    assert sorted(read(spark, str(path)).collect()) == sorted(df.collect())
