@@ -1,4 +1,4 @@
-"""Text probabilities by context-tree weighting over the bytes of words."""
+"""Text probabilities by context-tree weighting over the bytes of texts."""
 
 from __future__ import annotations
 
@@ -25,16 +25,48 @@ def words_of(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(ended)
 
 
-def coded_bytes(words: pa.Array, depth: int) -> pa.ListArray:
-    """For every byte of a word and of its end mark: the ``depth`` bytes before it and the byte itself, as one number.
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, one after the other, and where each value begins and the last one ends."""
+    values = values.cast(pa.large_binary())
+    return np.frombuffer(values.buffers()[2], np.uint8), np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
 
-    Contexts begin at the word; bytes before it count as spaces.
+
+def with_end(words: pa.Array, before: pa.Array | bytes) -> pa.Array:
+    """``before``, the word and its end mark, joined."""
+    return pc.binary_join_element_wise(before, words, pc.if_else(pc.equal(words, b""), END_OF_TEXT, END_OF_WORD), b"")
+
+
+def words_and_joints(words: pa.ListArray, depth: int) -> pa.ListArray:
+    """Every word of a text, each followed by its joint with the text before it.
+
+    The first ``depth - 1`` bytes of a word and its end mark have contexts that reach into earlier words.  The joint holds
+    them behind the ``depth`` bytes before the word, of which the last is a space; before a text there are only spaces.
+    """
+    flat, counts = words.flatten().cast(pa.binary()), words.value_lengths().to_numpy()
+    first = np.zeros(len(flat), bool)
+    first[np.cumsum(counts) - counts] = True  # no text is without words, since its end is one
+    data, offsets = bytes_of(with_end(flat, pc.if_else(pa.array(first), END_OF_WORD * depth, b"")))
+    begins = offsets[:-1] + depth * first
+    sizes = depth + np.minimum(depth - 1, offsets[1:] - begins)
+    ends = np.cumsum(sizes)
+    joined = data[np.arange(sizes.sum()) + np.repeat(begins - depth - (ends - sizes), sizes)]
+    joints = pa.Array.from_buffers(pa.binary(), len(flat), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(joined)])
+    paired = pa.concat_arrays([flat, joints]).take(pa.array(np.arange(2 * len(flat)).reshape(2, -1).T.ravel()))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * np.cumsum(counts)), pa.int32()), paired)
+
+
+def is_joint(keys: pa.Array) -> pa.Array:
+    """Whether a key is a joint: words have no space."""
+    return pc.greater_equal(pc.find_substring(keys, END_OF_WORD), 0)
+
+
+def coded_bytes(keys: pa.Array, depth: int) -> pa.ListArray:
+    """For every byte that a word or a joint stands for: the ``depth`` bytes before it and the byte itself, as one number.
+
+    Together, the words and joints of a text stand for each of its bytes once.
     """
-    ends = pc.if_else(pc.equal(words, b""), END_OF_TEXT, END_OF_WORD)
-    padded = pc.binary_join_element_wise(END_OF_WORD * depth, words, ends, b"").cast(pa.large_binary())
-    data = np.frombuffer(padded.buffers()[2], np.uint8)
-    offsets = np.frombuffer(padded.buffers()[1], np.int64)[padded.offset:padded.offset + len(padded) + 1]
-    lengths = np.diff(offsets) - depth
+    data, offsets = bytes_of(pc.if_else(is_joint(keys), keys, with_end(keys, END_OF_WORD)))
+    lengths = np.maximum(np.diff(offsets) - depth, 0)
     starts = np.cumsum(lengths) - lengths
     at = np.arange(lengths.sum()) + np.repeat(offsets[:-1] + depth - starts, lengths)
     grams = np.zeros(len(at), np.int64)
@@ -106,8 +138,9 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     """The probability of every text under a model of those for which ``learn`` holds.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; every text ends
-    in one more token.  The model writes a word byte by byte (:func:`byte_probabilities`).
-    It sees no bytes before the word, so each distinct word is scored once for the whole corpus.
+    in one more token.  The model writes a text byte by byte (:func:`byte_probabilities`), with one
+    space between words, and sees the ``depth`` (at least 1) bytes before, whichever word they are in.  Each distinct
+    word, and each joint of two words, is scored once for the whole corpus.
 
     Returns one row per text: the id, ``learnt``, ``n_tokens``, ``n_known`` (tokens that occur
     in the texts learnt from), ``train_tokens``, ``base_score`` (word frequencies with one
@@ -123,18 +156,20 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         size = pc.add(pc.binary_length(pc.fill_null(batch.column(2), "")), 1)
         about = [*batch.columns[:2], words.value_lengths().cast(pa.int64()), size.cast(pa.int64())]
         counted = batch.column(1).cast(pa.int64()).to_numpy(zero_copy_only=False)
-        return pa.RecordBatch.from_arrays(about, ["id", "learnt", "n_tokens", "n_bytes"]), words.cast(pa.list_(pa.binary())), counted
+        return pa.RecordBatch.from_arrays(about, ["id", "learnt", "n_tokens", "n_bytes"]), words_and_joints(words, depth), counted
 
     def split_word(batch: pa.RecordBatch) -> tuple:
-        return batch.rename_columns(["key", "count"]), coded_bytes(batch.column(0), depth), batch.column(1).to_numpy()
+        counts = pc.if_else(is_joint(batch.column(0)), None, batch.column(1))  # joints are no tokens
+        about = pa.RecordBatch.from_arrays([batch.column(0), counts], ["key", "count"])
+        return about, coded_bytes(batch.column(0), depth), batch.column(1).to_numpy()
 
     texts = blocks_of_keys(rows, split_text, "binary")
     coded = blocks_of_keys(key_weights(texts), split_word, "bigint")
     words = written(key_sums(coded, byte_probabilities(key_weights(coded), depth), "key binary, count bigint"), "scored-words")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     per_word = words.select(
-        "key", (F.col("count") > 0).cast("long").alias("n_known"),
-        F.log10((F.col("count") + 1) / F.lit(float(tokens + distinct + 1))).alias("base_score"), (F.col("log_p") / math.log(10)).alias("score"))
+        "key", F.coalesce((F.col("count") > 0).cast("long"), F.lit(0)).alias("n_known"),
+        F.coalesce(F.log10((F.col("count") + 1) / F.lit(float(tokens + distinct + 1))), F.lit(0.0)).alias("base_score"), (F.col("log_p") / math.log(10)).alias("score"))
     found = key_sums(texts, per_word, f"id {rows.schema['id'].dataType.simpleString()}, learnt boolean, n_tokens bigint, n_bytes bigint")
     return found.select(F.col("id").alias(id_column), "learnt", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
                         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

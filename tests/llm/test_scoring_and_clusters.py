@@ -44,32 +44,38 @@ class Tree:
         return math.log(0.5) + np.logaddexp(own, below)
 
 
-def bits(word, depth):
-    coded = word + (b" " if word else b"\n")
+def bits(words, depth):
+    coded = b"".join(w + (b" " if w else b"\n") for w in words)
     padded = b" " * depth + coded
     for i, byte in enumerate(coded):
         for k in range(8):
             yield padded[i:i + depth], (1 << k) | byte >> (8 - k), byte >> (7 - k) & 1
 
 
-def test_scores_follow_the_recursion(make_docs):
-    depth = 2
+@pytest.mark.parametrize("depth", [2, 4])
+def test_scores_follow_the_recursion(make_docs, depth):
     docs = make_docs(TEXTS[:8])
     words = {i: [*(t or "").encode().lower().split(), b""] for i, t in TEXTS[:8]}
     learnt = [w for i, ws in words.items() if i != 8 for w in ws]
     tree, count = Tree(depth), collections.Counter(learnt)
-    for w in learnt:
-        for context, known, bit in bits(w, depth):
+    for i, ws in words.items():
+        for context, known, bit in bits(ws, depth) if i != 8 else ():
             tree.add(context, known, bit)
 
-    def log_p(word):
-        return sum(tree.weighted(b"", known, (context, bit)) - tree.weighted(b"", known) for context, known, bit in bits(word, depth))
+    def log_p(ws):
+        return sum(tree.weighted(b"", known, (context, bit)) - tree.weighted(b"", known) for context, known, bit in bits(ws, depth))
 
     for r in context_trees.score(docs, F.col("doc_id") != 8, depth=depth).collect():
         own = words[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in count for w in own), len(learnt))
         assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (len(learnt) + len(count) + 1)) for w in own))
-        assert r.score == pytest.approx(sum(map(log_p, own)) / math.log(10), rel=1e-6)
+        assert r.score == pytest.approx(log_p(own) / math.log(10), rel=1e-6)
+
+
+def test_the_word_before_tells_the_next(make_docs):
+    docs = make_docs([(i, "ab cd ef gh") for i in range(20)] + [(20, "ab cd ef gh"), (21, "ab gh ef cd")])
+    known, mixed = context_trees.score(docs, F.col("doc_id") < 20).orderBy("doc_id").tail(2)
+    assert known.base_score == pytest.approx(mixed.base_score) and known.score > mixed.score + 1
 
 
 def test_odd_texts_are_scored(make_docs):
