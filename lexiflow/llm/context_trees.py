@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiflow.llm.key_sums import blocks_of_keys, key_sums, key_weights
+from lexiflow.llm.key_sums import blocks_of_keys, chunks, unpacked, with_sums
 from lexiflow.llm.tables import written
 
 DEPTH = 4  # bytes of context
@@ -31,48 +32,24 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values.buffers()[2], np.uint8), np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
 
 
-def with_end(words: pa.Array, before: pa.Array | bytes) -> pa.Array:
-    """``before``, the word and its end mark, joined."""
-    return pc.binary_join_element_wise(before, words, pc.if_else(pc.equal(words, b""), END_OF_TEXT, END_OF_WORD), b"")
+def coded_bytes(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts and their end marks: the ``depth`` bytes before it and the byte itself, as one number.
 
-
-def words_and_joints(words: pa.ListArray, depth: int) -> pa.ListArray:
-    """Every word of a text, each followed by its joint with the text before it.
-
-    The first ``depth - 1`` bytes of a word and its end mark have contexts that reach into earlier words.  The joint holds
-    them behind the ``depth`` bytes before the word, of which the last is a space; before a text there are only spaces.
+    Before a text there are only spaces.  Also returns where each text begins among the numbers.
     """
-    flat, counts = words.flatten().cast(pa.binary()), words.value_lengths().to_numpy()
-    first = np.zeros(len(flat), bool)
-    first[np.cumsum(counts) - counts] = True  # no text is without words, since its end is one
-    data, offsets = bytes_of(with_end(flat, pc.if_else(pa.array(first), END_OF_WORD * depth, b"")))
-    begins = offsets[:-1] + depth * first
-    sizes = depth + np.minimum(depth - 1, offsets[1:] - begins)
-    ends = np.cumsum(sizes)
-    joined = data[np.arange(sizes.sum()) + np.repeat(begins - depth - (ends - sizes), sizes)]
-    joints = pa.Array.from_buffers(pa.binary(), len(flat), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(joined)])
-    paired = pa.concat_arrays([flat, joints]).take(pa.array(np.arange(2 * len(flat)).reshape(2, -1).T.ravel()))
-    return pa.ListArray.from_arrays(pa.array(np.append(0, 2 * np.cumsum(counts)), pa.int32()), paired)
-
-
-def is_joint(keys: pa.Array) -> pa.Array:
-    """Whether a key is a joint: words have no space."""
-    return pc.greater_equal(pc.find_substring(keys, END_OF_WORD), 0)
-
+    data, offsets = bytes_of(pc.binary_join_element_wise(END_OF_WORD * depth, texts, END_OF_TEXT, b""))
+    codes = np.zeros(max(len(data) - depth, 0), np.int64)
+    for i in range(depth + 1):
+        codes = codes << 8 | data[i:len(codes) + i]
+    sizes = np.diff(offsets) - depth
+    starts = np.cumsum(sizes) - sizes
+    return codes[np.arange(sizes.sum()) + np.repeat(offsets[:-1] - starts, sizes)], starts
 
-def coded_bytes(keys: pa.Array, depth: int) -> pa.ListArray:
-    """For every byte that a word or a joint stands for: the ``depth`` bytes before it and the byte itself, as one number.
 
-    Together, the words and joints of a text stand for each of its bytes once.
-    """
-    data, offsets = bytes_of(pc.if_else(is_joint(keys), keys, with_end(keys, END_OF_WORD)))
-    lengths = np.maximum(np.diff(offsets) - depth, 0)
-    starts = np.cumsum(lengths) - lengths
-    at = np.arange(lengths.sum()) + np.repeat(offsets[:-1] + depth - starts, lengths)
-    grams = np.zeros(len(at), np.int64)
-    for back in range(depth, -1, -1):
-        grams = grams << 8 | data[at - back]
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, lengths.sum()), pa.int32()), pa.array(grams))
+def summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the sum of each one's weights."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, weights, len(distinct)).astype(np.int64)
 
 
 def log_gamma(x: Column) -> Column:
@@ -134,13 +111,31 @@ def byte_probabilities(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
     return choices.join(mixed, "node").groupBy("key").agg(F.sum(F.log(chosen)).alias("log_p"))
 
 
+def contexts_of_blocks(blocks: DataFrame, depth: int) -> DataFrame:
+    """For every ``block``, each distinct ``key`` of its texts (:func:`coded_bytes`) with its ``weight`` in those learnt from."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, content in zip(batch.column(0), batch.column(1), strict=True):
+                found = []
+                for rows in chunks(unpacked(content)):
+                    for learnt in (True, False):
+                        keys, counts = np.unique(coded_bytes(rows["text"].filter(pc.equal(rows["learnt"], learnt)), depth)[0], return_counts=True)
+                        found.append((keys, counts * learnt))
+                keys, weights = summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(keys)), pa.array(keys), pa.array(weights)], ["block", "key", "weight"])
+
+    return written(blocks.where("rows is not null").select("block", "rows").mapInArrow(run, "block bigint, key bigint, weight bigint"), "contexts-of-blocks")
+
+
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = DEPTH) -> DataFrame:
     """The probability of every text under a model of those for which ``learn`` holds.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; every text ends
     in one more token.  The model writes a text byte by byte (:func:`byte_probabilities`), with one
-    space between words, and sees the ``depth`` (at least 1) bytes before, whichever word they are in.  Each distinct
-    word, and each joint of two words, is scored once for the whole corpus.
+    space between words, and sees the ``depth`` (at least 1) bytes before, whichever word they are in.
+
+    Texts are kept in blocks.  Only the distinct words and contexts of a block are shuffled, to be
+    counted and scored, and come back to it as one list.
 
     Returns one row per text: the id, ``learnt``, ``n_tokens``, ``n_known`` (tokens that occur
     in the texts learnt from), ``train_tokens``, ``base_score`` (word frequencies with one
@@ -154,22 +149,36 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     def split_text(batch: pa.RecordBatch) -> tuple:
         words = words_of(batch.column(2))
         size = pc.add(pc.binary_length(pc.fill_null(batch.column(2), "")), 1)
-        about = [*batch.columns[:2], words.value_lengths().cast(pa.int64()), size.cast(pa.int64())]
+        about = [*batch.columns[:2], words.value_lengths().cast(pa.int64()), size.cast(pa.int64()), pc.binary_join(words, " ").cast(pa.binary())]
         counted = batch.column(1).cast(pa.int64()).to_numpy(zero_copy_only=False)
-        return pa.RecordBatch.from_arrays(about, ["id", "learnt", "n_tokens", "n_bytes"]), words_and_joints(words, depth), counted
-
-    def split_word(batch: pa.RecordBatch) -> tuple:
-        counts = pc.if_else(is_joint(batch.column(0)), None, batch.column(1))  # joints are no tokens
-        about = pa.RecordBatch.from_arrays([batch.column(0), counts], ["key", "count"])
-        return about, coded_bytes(batch.column(0), depth), batch.column(1).to_numpy()
-
-    texts = blocks_of_keys(rows, split_text, "binary")
-    coded = blocks_of_keys(key_weights(texts), split_word, "bigint")
-    words = written(key_sums(coded, byte_probabilities(key_weights(coded), depth), "key binary, count bigint"), "scored-words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    per_word = words.select(
-        "key", F.coalesce((F.col("count") > 0).cast("long"), F.lit(0)).alias("n_known"),
-        F.coalesce(F.log10((F.col("count") + 1) / F.lit(float(tokens + distinct + 1))), F.lit(0.0)).alias("base_score"), (F.col("log_p") / math.log(10)).alias("score"))
-    found = key_sums(texts, per_word, f"id {rows.schema['id'].dataType.simpleString()}, learnt boolean, n_tokens bigint, n_bytes bigint")
+        return pa.RecordBatch.from_arrays(about, ["id", "learnt", "n_tokens", "n_bytes", "text"]), words, counted
+
+    blocks = blocks_of_keys(rows, split_text, "string")
+    # A block lists a word once, so a word has no more rows than there are blocks.
+    same = Window.partitionBy("key")
+    words = written(blocks.where("key is not null").select(
+        "block", "slot", F.sum("weight").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("first")), "counted-words")
+    tokens, distinct = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    contexts = contexts_of_blocks(blocks, depth)
+    log_p = byte_probabilities(contexts.groupBy("key").agg(F.sum("weight").alias("weight")), depth)
+    # Places from 0 are those of words, with their counts; those below stand for contexts, with their probabilities.
+    lists = words.select("block", F.col("slot").cast("long").alias("place"), F.col("count").cast("double").alias("value")).union(
+        contexts.select("block", "key").join(log_p, "key").select("block", -1 - F.col("key"), "log_p"))
+
+    def add(block: pa.Table, table: pa.Table) -> pa.Table:
+        place, value = table["place"].to_numpy(), table["value"].to_numpy()
+        order = np.argsort(place)
+        place, value = place[order], value[order]
+        first = np.searchsorted(place, 0)
+        counts, keys, logs = value[first:], place[:first], value[:first] / math.log(10)
+        found = with_sums(block["rows"][0], {"n_known": (counts > 0).astype(np.int64), "base_score": np.log10((counts + 1) / (tokens + distinct + 1))})
+        scores = []
+        for part in chunks(found.combine_chunks().to_batches()[0]):
+            codes, starts = coded_bytes(part["text"], depth)
+            scores.append(np.add.reduceat(logs[np.searchsorted(keys, -1 - codes)], starts))
+        return found.drop_columns("text").append_column("score", pa.array(np.concatenate(scores)))
+
+    found = blocks.where("rows is not null").select("block", "rows").groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(
+        add, f"id {rows.schema['id'].dataType.simpleString()}, learnt boolean, n_tokens bigint, n_bytes bigint, n_known bigint, base_score double, score double")
     return found.select(F.col("id").alias(id_column), "learnt", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
                         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -2,8 +2,8 @@
 
 A text has many keys (words, byte contexts, token pairs), most of them many times over.
 Joining every one of them with the table would shuffle several rows per word.  Here a task
-gathers some million keys into a block, lists each distinct key of the block once, and only
-these lists are joined with the table and brought back to the block.
+gathers some million keys into a block and lists each distinct key of the block once.  Only
+these lists are shuffled, and what is found for them is brought back to the block.
 """
 
 from __future__ import annotations
@@ -15,16 +15,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lexiflow.llm.tables import written
 
 BLOCK_KEYS = 1 << 22
+CHUNK_BYTES = 1 << 20  # text taken apart at a time
 
 # Takes a batch of rows; returns the columns to carry along, the keys of every row, and what each row counts.
 Split = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]
 
 
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``CHUNK_BYTES`` of its column ``text``."""
+    start, size = 0, 0
+    for i, length in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()):
+        size += length
+        if size >= CHUNK_BYTES:
+            yield batch.slice(start, i + 1 - start)
+            start, size = i + 1, 0
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def packed(rows: pa.RecordBatch) -> bytes:
     """A batch as one compressed value."""
     sink = pa.BufferOutputStream()
@@ -41,7 +53,7 @@ def unpacked(value: pa.Scalar) -> pa.RecordBatch:
 def pack_block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]], ordered: bool = False) -> tuple[pa.Array, np.ndarray, bytes]:
     """The distinct keys of some rows (ascending if ``ordered``), their weights, and the rows with the places of their keys."""
     rows = pa.Table.from_batches([b[0] for b in batches]).combine_chunks().to_batches()[0]
-    keys = pa.concat_arrays([b[1].flatten() for b in batches]).dictionary_encode()
+    keys = pa.chunked_array([b[1].flatten().dictionary_encode() for b in batches]).unify_dictionaries().combine_chunks()
     lengths = np.concatenate([b[1].value_lengths().to_numpy() for b in batches])
     slots, distinct = keys.indices.to_numpy(), keys.dictionary
     if ordered:
@@ -60,7 +72,7 @@ def pack_block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]], o
 
 
 def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_KEYS) -> DataFrame:
-    """Store ``rows`` in blocks of about ``limit`` keys (a row is never divided).
+    """Store ``rows``, which have a column ``text``, in blocks of about ``limit`` keys (a row is never divided).
 
     For every distinct key of a block there is a row with ``block``, ``slot`` (the key's place),
     ``key`` and ``weight``, the summed counts of its occurrences.  One more row for each block
@@ -77,10 +89,11 @@ def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_K
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, keys.type), pa.nulls(1, pa.int32()),
                                               pa.nulls(1, pa.int64()), pa.array([content])], names)
 
-        for batch in batches:
-            if batch.num_rows:
-                held.append(split(batch))
-                size += len(held[-1][1].flatten())
+        for chunk in (c for batch in batches for c in chunks(batch)):
+            about, keys, counts = split(chunk)
+            # Repeated keys are held as numbers, so a block takes little more memory than its distinct ones.
+            held.append((about, pa.ListArray.from_arrays(keys.offsets, keys.values.dictionary_encode()), counts))
+            size += len(keys.values)
             if size >= limit:
                 yield from closed()
                 block, held, size = block + 1, [], 0
@@ -91,11 +104,6 @@ def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_K
     return written(rows.mapInArrow(run, f"block bigint, key {key}, slot int, weight bigint, rows binary"), "blocks-of-keys")
 
 
-def key_weights(blocks: DataFrame) -> DataFrame:
-    """Every ``key`` with its summed ``weight``."""
-    return blocks.where("key is not null").groupBy("key").agg(F.sum("weight").alias("weight"))
-
-
 def with_sums(content: pa.Scalar, by_slot: dict[str, np.ndarray]) -> pa.Table:
     """The rows that :func:`pack_block` has packed, with every value summed over the keys of a row."""
     rows = unpacked(content)
@@ -110,21 +118,3 @@ def with_sums(content: pa.Scalar, by_slot: dict[str, np.ndarray]) -> pa.Table:
             total[filled] = np.add.reduceat(values[slots] * repeats, starts)
         out = out.append_column(name, pa.array(total))
     return pa.Table.from_batches([out])
-
-
-def key_sums(blocks: DataFrame, values: DataFrame, carried: str) -> DataFrame:
-    """Every row with the columns of ``values`` summed over its keys, repeats included.
-
-    ``carried`` declares the columns that the rows carry; ``values`` has one row for every ``key``.
-    """
-    columns = [c for c in values.columns if c != "key"]
-    listed = blocks.where("key is not null").select("block", "slot", "key").join(values, "key")
-    lists = listed.select(F.col("block").alias("listed"), "slot", *columns)
-
-    def add(rows: pa.Table, table: pa.Table) -> pa.Table:
-        order = np.argsort(table["slot"].to_numpy())
-        return with_sums(rows["rows"][0], {c: table[c].to_numpy()[order] for c in columns})
-
-    schema = ", ".join([carried, *[f"{c} {values.schema[c].dataType.simpleString()}" for c in columns]])
-    contents = blocks.where("rows is not null").select("block", "rows")
-    return contents.groupBy("block").cogroup(lists.groupBy("listed")).applyInArrow(add, schema)

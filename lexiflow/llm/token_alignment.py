@@ -13,11 +13,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.key_sums import BLOCK_KEYS, pack_block, packed, unpacked, with_sums
+from lexiflow.llm.key_sums import BLOCK_KEYS, chunks, pack_block, packed, unpacked, with_sums
 from lexiflow.llm.packing import encoder
 from lexiflow.llm.tables import written
 
-CHUNK_BYTES = 1 << 20  # text tokenised at a time
 DIGITS = 16  # parts into which the ids of the second tokenizer are cut
 FAN_IN = 64  # runs merged at a time, on average
 SIDE = 32  # a pair is the second tokenizer's id, shifted by so many bits, and the first one's
@@ -75,18 +74,6 @@ class Aligner:
         return about, pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(groups)), pa.int32()), pairs)
 
 
-def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch (id, text) of about ``CHUNK_BYTES`` of text."""
-    start, size = 0, 0
-    for i, text in enumerate(batch.column(1)):
-        size += len(text.as_buffer() or b"") if text.is_valid else 0
-        if size >= CHUNK_BYTES:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
-
-
 def _run(keys: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> bytes:
     """Ascending pairs with their counts, compressed; neighbours differ little."""
     columns = {"steps": np.diff(keys, prepend=0), "count": counts, **more}

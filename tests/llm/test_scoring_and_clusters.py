@@ -6,10 +6,11 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lexiflow.llm import clusters, context_trees, packing, token_alignment
+from lexiflow.llm import clusters, context_trees, key_sums, packing, token_alignment
 
 TEXTS = [(1, "the cat  sat\ton the mat"), (2, "The CAT ran"), (3, None), (4, ""), (5, " \n "), (6, "the cat sat on the mat"),
          (7, "naïve café 日本語 the"), (8, "unseen words only"), (9, "a " * 3000), (None, "no id"), (2, "The CAT ran")]
@@ -87,6 +88,17 @@ def test_odd_texts_are_scored(make_docs):
     assert context_trees.score(make_docs([]), F.lit(True)).count() == 0
 
 
+def test_texts_are_taken_apart_a_few_at_a_time(make_docs):
+    def split(batch):
+        together = pa.array([batch.num_rows] * batch.num_rows)
+        return pa.RecordBatch.from_arrays([together], ["together"]), context_trees.words_of(batch["text"]), np.ones(batch.num_rows, int)
+
+    docs = make_docs([(i, "a long text " * 50_000) for i in range(8)]).coalesce(1)
+    blocks = key_sums.blocks_of_keys(docs, split, "string")
+    together = key_sums.unpacked(pa.scalar(bytes(blocks.where("rows is not null").first().rows)))["together"].to_pylist()
+    assert len(together) == 8 and max(together) <= 2
+
+
 def expected_clusters(rows, k, rounds):
     kept = [(i, np.floor(256 * np.array(v, float)).astype(np.int64)) for i, v in rows if v and len(v) == 4 and all(x is not None and np.isfinite(x) for x in v)]
     centres = [v for i, v in sorted((r for r in kept if r[0] is not None), key=lambda r: (hashlib.sha256(f"2:{r[0]}".encode()).hexdigest(), r[1].tolist()))[:k]]
