@@ -5,21 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.session import fresh_path
+from lexiflow.session import written as written
 
 FILTER_BITS = 1 << 22
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the cluster's shared folder and read it back.
-
-    Later steps read the stored rows, so a lost executor never recomputes them.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def membership_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> DataFrame:
     """One row with the array ``words``: a bit map in which the bit ``hash mod bits`` is set for every hash.
 
