@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.placeholders import fill, sql_fill
 from ..functions.text import PLACEHOLDER, has_placeholder, sql_null_like, sql_strip, sql_word_count, strip
 from ..operators import clean, profile
-from ..session import enforce, fresh_path
+from ..session import enforce, fresh_path, written
 from ..sources.tables import CORPUS_SCHEMA, load, read_declared, table_path
 
 log = logging.getLogger("lexiflow")
@@ -269,7 +269,8 @@ def prepare(messages_df: DataFrame, seed: int = 42) -> DataFrame:
 
     Texts are grouped with partial aggregation, so a text held by a third
     of all rows collapses before the shuffle; only rows of conflicting texts
-    are joined back to the groups.
+    are joined back to the groups.  The groups are stored with their filled
+    texts, since every status but ``null_or_blank`` follows from them.
     """
     missing = [c for c in COLS if c not in messages_df.columns]
     if missing:
@@ -278,14 +279,13 @@ def prepare(messages_df: DataFrame, seed: int = 42) -> DataFrame:
     bad = (F.col("instruction").isNull() | F.col("intent").isNull() | (F.col("instruction") == "")
            | (F.col("intent") == ""))
     valid = normalized.where(~bad)
-    g1 = clean.text_groups(valid)
+    g1 = written(clean.text_groups(valid).withColumn("filled", F.when(~F.col("conflicting"), fill("instruction", seed))), "text_groups")
     conflicted = valid.join(g1.where("conflicting").select("instruction"), "instruction", "left_semi").select(
         "row_id", "instruction", "intent", F.col("instruction").alias("original"),
         F.lit("conflicting_label").alias("status"), F.lit(None).cast("long").alias("copies"),
         F.lit(None).cast("long").alias("merged"))
     filled = g1.where(~F.col("conflicting")).select(
-        "row_id", fill("instruction", seed).alias("instruction"), "intent", F.col("instruction").alias("original"),
-        "copies")
+        "row_id", F.col("filled").alias("instruction"), "intent", F.col("instruction").alias("original"), "copies")
     unresolved = filled.where(has_placeholder("instruction")).select(
         "row_id", "instruction", "intent", "original", F.lit("unresolved_placeholder").alias("status"), "copies",
         F.lit(None).cast("long").alias("merged"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.placeholders import fill
 from ..functions.text import has_placeholder, strip
 from ..operators import splits as sp
-from ..session import bounded_broadcast, enforce, fresh_path
+from ..session import bounded_broadcast, enforce, fresh_path, written
 from ..sources import snapshots
 from ..sources.tables import load
 from .splits import existing_or_new
@@ -36,9 +36,10 @@ def judge_new(rows: DataFrame, labels: DataFrame, earlier: DataFrame, taken: Dat
     left = pairs.where("reason is null")
     texts = left.groupBy("source_text").agg((F.count("*") > 1).alias("_conflict")).join(
         earlier.select("source_text").distinct().withColumn("_earlier", F.lit(True)), "source_text", "left")
-    filled = left.drop("reason").join(texts, "source_text").withColumn("instruction", fill("source_text", seed)).withColumn(
+    # Stored, since three of the steps below read them.
+    filled = written(left.drop("reason").join(texts, "source_text").withColumn("instruction", fill("source_text", seed)).withColumn(
         "reason", F.when(F.col("_conflict"), "conflicting_label").when(F.col("_earlier"), "known_text")
-        .when(has_placeholder("instruction"), "unresolved_placeholder"))
+        .when(has_placeholder("instruction"), "unresolved_placeholder")), "filled_texts")
     firsts = filled.where("reason is null").groupBy("instruction").agg(F.min("source_text").alias("_first")).join(
         taken.select("instruction").distinct(), "instruction", "left_anti")
     resolved = filled.where("reason is null").join(firsts, "instruction", "left").withColumn(
@@ -60,7 +61,7 @@ def extend_split_corpus(spark: SparkSession, source_dir: str, seed: int = 42, sp
     root = output or fresh_path(spark, "extended_splits")
     run = snapshots.new_folder(root)
     messages = load(spark, source_dir, "messages", ["row_id", "instruction"]).select("row_id", strip("instruction").alias("source_text"))
-    old = existing_or_new(spark, source_dir, splits).join(messages, "row_id").withColumn("is_new", F.lit(False)).select(COLUMNS)
+    old = written(existing_or_new(spark, source_dir, splits).join(messages, "row_id").withColumn("is_new", F.lit(False)).select(COLUMNS), "earlier_splits")
     gathered = load(spark, source_dir, "lake_commands", ["instruction", "intent"]).unionByName(
         load(spark, source_dir, "retrain_rows", ["instruction", "intent"]))
     judge_new(gathered, load(spark, source_dir, "label_map", ["intent"]), messages.where("source_text is not null"), old, seed) \

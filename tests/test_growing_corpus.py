@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiflow.functions.text import WHITESPACE_CHARS
 from lexiflow.operators.crossfold import cross_predict, deal
 from lexiflow.plans import extension, label_review, splits, training
-from lexiflow.plans.corpus import clean_corpus
+from lexiflow.plans.corpus import clean_corpus, prepare
 from tests.oracle import data_dir
 
 
@@ -99,3 +99,13 @@ def test_a_planted_wrong_label_is_found_and_a_lone_row_has_no_prediction(spark):
     assert [r.row_id for r in judged if r.predicted != r.intent] == [7]
     lone = cross_predict(deal(spark.createDataFrame(rows[:1], schema))).first()
     assert lone.predicted is None and lone.probability == 0
+
+
+def test_preparing_reads_the_messages_once_for_their_groups(spark):
+    rows = [(1, "pay {{Invoice Number}}", "pay"), (2, "hello", "greet"), (3, "hello", "other"), (4, None, "pay")]
+    given = spark.createDataFrame(rows, "row_id BIGINT, instruction STRING, intent STRING").alias("given")
+    prepared = prepare(given)
+    # The rows are read twice more, for the blank ones and for those with conflicting labels.
+    assert prepared._jdf.queryExecution().analyzed().toString().count("SubqueryAlias given") == 2
+    assert {r.row_id: r.status for r in prepared.collect()} == {
+        1: "kept", 2: "conflicting_label", 3: "conflicting_label", 4: "null_or_blank"}
