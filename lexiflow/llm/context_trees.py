@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiflow.llm.key_sums import blocks_of_keys, chunks, unpacked, with_sums
+from lexiflow.llm.key_sums import blocks_of_keys, chunks, slices, unpacked, with_sums
 from lexiflow.llm.tables import written
 
 DEPTH = 4  # bytes of context
+LISTS = 16  # of contexts that are held before they are summed
 END_OF_WORD, END_OF_TEXT = b" ", b"\n"
 HALF = math.log(0.5)
 
@@ -121,8 +122,10 @@ def contexts_of_blocks(blocks: DataFrame, depth: int) -> DataFrame:
                     for learnt in (True, False):
                         keys, counts = np.unique(coded_bytes(rows["text"].filter(pc.equal(rows["learnt"], learnt)), depth)[0], return_counts=True)
                         found.append((keys, counts * learnt))
+                    if len(found) >= LISTS:
+                        found = [summed(*(np.concatenate(x) for x in zip(*found, strict=True)))]
                 keys, weights = summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
-                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(keys)), pa.array(keys), pa.array(weights)], ["block", "key", "weight"])
+                yield from slices(pa.RecordBatch.from_arrays([pa.repeat(block, len(keys)), pa.array(keys), pa.array(weights)], ["block", "key", "weight"]))
 
     return written(blocks.where("rows is not null").select("block", "rows").mapInArrow(run, "block bigint, key bigint, weight bigint"), "contexts-of-blocks")
 

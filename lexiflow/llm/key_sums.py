@@ -20,6 +20,7 @@ from lexiflow.llm.tables import written
 
 BLOCK_KEYS = 1 << 22
 CHUNK_BYTES = 1 << 20  # text taken apart at a time
+LIST_ROWS = 1 << 16  # of a block's list that are passed to Spark at a time
 
 # Takes a batch of rows; returns the columns to carry along, the keys of every row, and what each row counts.
 Split = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]
@@ -37,6 +38,11 @@ def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
+def slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A long list in parts, as a batch is copied several times on its way to Spark."""
+    return (rows.slice(i, LIST_ROWS) for i in range(0, rows.num_rows, LIST_ROWS))
+
+
 def packed(rows: pa.RecordBatch) -> bytes:
     """A batch as one compressed value."""
     sink = pa.BufferOutputStream()
@@ -54,19 +60,26 @@ def pack_block(batches: list[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]], o
     """The distinct keys of some rows (ascending if ``ordered``), their weights, and the rows with the places of their keys."""
     rows = pa.Table.from_batches([b[0] for b in batches]).combine_chunks().to_batches()[0]
     keys = pa.chunked_array([b[1].flatten().dictionary_encode() for b in batches]).unify_dictionaries().combine_chunks()
-    lengths = np.concatenate([b[1].value_lengths().to_numpy() for b in batches])
     slots, distinct = keys.indices.to_numpy(), keys.dictionary
     if ordered:
         order = pc.sort_indices(distinct)
         slots, distinct = np.argsort(order.to_numpy())[slots], distinct.take(order)
     weights = np.zeros(len(distinct), np.int64)
-    np.add.at(weights, slots, np.repeat(np.concatenate([b[2] for b in batches]), lengths))
-    found, repeats = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | slots, return_counts=True)
-    sizes = np.bincount(found >> 32, minlength=len(lengths))
+    sizes, places, repeats, start = [], [], [], 0
+    # Sorting takes several times the memory of what is sorted, so the batches take turns.
+    for _, own, counts in batches:
+        lengths = own.value_lengths().to_numpy()
+        at = slots[start:start + lengths.sum()]
+        start += len(at)
+        np.add.at(weights, at, np.repeat(counts, lengths))
+        found, times = np.unique(np.repeat(np.arange(len(lengths)) << 32, lengths) | at, return_counts=True)
+        sizes.append(np.bincount(found >> 32, minlength=len(lengths)))
+        places.append((found & 0xFFFFFFFF).astype(np.int32))
+        repeats.append(times.astype(np.int32))
     # Differences between neighbours are small numbers, which compress well.
-    steps = np.diff(found & 0xFFFFFFFF, prepend=0)
-    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-    for name, values in (("steps", steps), ("repeats", repeats)):
+    steps = np.diff(np.concatenate(places), prepend=np.int32(0))
+    offsets = pa.array(np.append(0, np.cumsum(np.concatenate(sizes))), pa.int32())
+    for name, values in (("steps", steps), ("repeats", np.concatenate(repeats))):
         rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())))
     return distinct, weights, packed(rows)
 
@@ -84,8 +97,8 @@ def blocks_of_keys(rows: DataFrame, split: Split, key: str, limit: int = BLOCK_K
         def closed() -> Iterator[pa.RecordBatch]:
             keys, weights, content = pack_block(held)
             n = len(keys)
-            yield pa.RecordBatch.from_arrays([pa.repeat(block, n).cast(pa.int64()), keys, pa.array(np.arange(n), pa.int32()),
-                                              pa.array(weights), pa.nulls(n, pa.binary())], names)
+            yield from slices(pa.RecordBatch.from_arrays([pa.repeat(block, n).cast(pa.int64()), keys, pa.array(np.arange(n), pa.int32()),
+                                                          pa.array(weights), pa.nulls(n, pa.binary())], names))
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, keys.type), pa.nulls(1, pa.int32()),
                                               pa.nulls(1, pa.int64()), pa.array([content])], names)
 

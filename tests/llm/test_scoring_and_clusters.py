@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -146,3 +147,19 @@ def test_pairs_and_maxima_are_those_of_all_documents(make_docs, monkeypatch):
     assert sorted((str(r.doc_id), r.n_links, r["count"], r.best) for r in found) == wanted
     assert all((r.groups_sha256 == "") == (r.n_a == 0) for r in found) and {r.n_a for r in found if r.doc_id in (3, 4, 22)} == {0}
     assert token_alignment.align(make_docs([]), vocabulary, model).count() == 0
+
+
+def test_packing_a_block_sorts_a_part_of_its_keys_at_a_time():
+    per_row, rows, batches = 100, 1000, []
+    for i in range(16):
+        keys = pa.array(np.random.default_rng(i).integers(0, 50_000, rows * per_row)).cast(pa.string()).dictionary_encode()
+        about = pa.RecordBatch.from_arrays([pa.array(range(rows))], ["id"])
+        batches.append((about, pa.ListArray.from_arrays(pa.array(range(0, rows * per_row + 1, per_row), pa.int32()), keys), np.ones(rows, np.int64)))
+    tracemalloc.start()
+    distinct, weights, content = key_sums.pack_block(batches)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 28 * 16 * rows * per_row  # bytes for each key
+    assert len(distinct) == 50_000 and weights.sum() == 16 * rows * per_row
+    sums = key_sums.with_sums(pa.scalar(content), {"n": np.ones(len(distinct), np.int64)})
+    assert sums["n"].to_pylist() == [per_row] * 16 * rows
